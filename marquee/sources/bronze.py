@@ -144,3 +144,8 @@ def read_bronze_json(spark: SparkSession, path: str, schema: T.StructType = BRON
         .option("allowNonNumericNumbers", "true")
         .json(path)
     )
+
+
+def run_bronze_schema() -> T.StructType:
+    """Bronze rows keyed by fetch run and place in the run."""
+    return T.StructType([T.StructField("run_id", T.LongType())] + list(BRONZE_BATCH_SCHEMA.fields[1:]))
