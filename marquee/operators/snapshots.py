@@ -50,11 +50,20 @@ def windowed(silver: DataFrame, as_of: dt.datetime, days: int = config.WINDOW_DA
     return recent_window(silver, as_of, days, **kwargs).where(F.col("vote_count") >= min_votes)
 
 
+# Newest first; snapshots sharing a stamp are ordered by these, all descending
+# with nulls last, so the choice never depends on how rows are partitioned.
+TIE_BREAK = ["vote_count", "popularity", "vote_average", "genres", "title"]
+
+
+def newest_first(columns: list[str], ts_col: str = "ingestion_timestamp") -> list:
+    return [F.col(c).desc_nulls_last() for c in [ts_col, *TIE_BREAK] if c in columns]
+
+
 def latest_per_key(df: DataFrame, key: str = "id", ts_col: str = "ingestion_timestamp") -> DataFrame:
-    """Each key's row with the greatest stamp (tied rows are copies).
+    """Each key's row with the greatest stamp.
 
     ``row_number() == 1`` becomes a group limit that Spark applies before and
     after the shuffle, so a key with many snapshots sends one row per task.
     """
-    newest = Window.partitionBy(key).orderBy(F.col(ts_col).desc())
+    newest = Window.partitionBy(key).orderBy(*newest_first(df.columns, ts_col))
     return df.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.snapshots import latest_per_key
+from marquee.operators.snapshots import latest_per_key, newest_first
 from marquee.schemas import LATEST_COLUMNS
 from marquee.streaming.upsert import upsert_partitions
 
@@ -23,7 +23,7 @@ def merge_into_catalog(batch: DataFrame, path: str, buckets: int = CATALOG_BUCKE
     """A newer snapshot replaces the stored one; an older or equally old one does not."""
     upsert_partitions(
         newest_in_batch(batch, buckets), path, ["id"], "bucket",
-        [F.col("ingestion_timestamp").desc(), F.col("_incoming").asc()],
+        [*newest_first(LATEST_COLUMNS), F.col("_incoming").asc()],
     )
 
 
