@@ -8,54 +8,59 @@ from pyspark.sql import functions as F
 # English month abbreviations, January first, for dates such as "Jan 15, 2026".
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# Release-date spellings: (pattern, group of year, month, day, hour, minute, second).
-# A group of 0 means the part is absent; a missing month or day is 1.
-_RELEASE_FORMS = [
-    (r"^(\d{4})-(\d{2})-(\d{2})$", 1, 2, 3),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$", 1, 2, 3),
-    (r"^(\d{4})$", 1, 0, 0),
-    (r"^(\d{4})-(\d{2})$", 1, 2, 0),
-    (r"^(\d{4})/(\d{2})/(\d{2})$", 1, 2, 3),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", 3, 1, 2),
-    (r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$", 3, 1, 2),
-    (r"^(\d{4})(\d{2})(\d{2})$", 1, 2, 3),
-]
-
 _ISO_STAMP = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)"
     r"(Z|[+-]\d{2}:\d{2})?$"
 )
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group)
+def _int(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
 
 
 def parse_release_date(raw: Column) -> Column:
     """Raw release-date text to a ``timestamp_ntz``; unknown spellings and
-    impossible calendar days give null."""
+    impossible calendar days give null.
+
+    Accepted, after trimming white space: yyyy-MM-dd, yyyy-MM-ddTHH:mm:ss,
+    yyyy, yyyy-MM, yyyy/MM/dd, MM/dd/yyyy, 'Jan 15, 2026' (any case) and
+    yyyyMMdd.  Each form is recognised by one pattern and its parts are read
+    at fixed places.
+    """
     text = F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
-    out = None
-    for pattern, yg, mg, dg in _RELEASE_FORMS:
-        year = _part(text, pattern, yg).cast("int")
-        if pattern.startswith("^([A-Za-z]"):
-            month = F.array_position(
-                F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(_part(text, pattern, mg))
-            ).cast("int")
-            month = F.when(month > 0, month)
-        else:
-            month = _part(text, pattern, mg).cast("int") if mg else F.lit(1)
-        day = _part(text, pattern, dg).cast("int") if dg else F.lit(1)
-        if "T" in pattern:
-            hour, minute, second = (_part(text, pattern, g).cast("int") for g in (4, 5, 6))
-        else:
-            hour, minute, second = F.lit(0), F.lit(0), F.lit(0)
-        value = F.when(
-            text.rlike(pattern) & (year >= 1),
-            F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")),
-        )
-        out = value if out is None else F.coalesce(out, value)
-    return out
+    iso_day = text.rlike(r"^\d{4}([-/])\d{2}\1\d{2}$")
+    iso_time = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
+    year_only = text.rlike(r"^\d{4}$")
+    year_month = text.rlike(r"^\d{4}-\d{2}$")
+    us_day = text.rlike(r"^\d{2}/\d{2}/\d{4}$")
+    named = text.rlike(r"^[A-Za-z]{3} \d{1,2}, \d{4}$")
+    compact = text.rlike(r"^\d{8}$")
+    month_number = F.array_position(
+        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(F.substring(text, 1, 3))
+    ).cast("int")
+    year = (
+        F.when(iso_day | iso_time | year_only | year_month | compact, _int(text, 1, 4))
+        .when(us_day, _int(text, 7, 4))
+        .when(named, F.substring(text, -4, 4).cast("int"))
+    )
+    month = (
+        F.when(iso_day | iso_time | year_month, _int(text, 6, 2))
+        .when(year_only, F.lit(1))
+        .when(us_day, _int(text, 1, 2))
+        .when(named, F.when(month_number > 0, month_number))
+        .when(compact, _int(text, 5, 2))
+    )
+    day = (
+        F.when(iso_day | iso_time, _int(text, 9, 2))
+        .when(year_only | year_month, F.lit(1))
+        .when(us_day, _int(text, 4, 2))
+        .when(named, F.regexp_extract(text, r"^[A-Za-z]{3} (\d{1,2}),", 1).cast("int"))
+        .when(compact, _int(text, 7, 2))
+    )
+    hour = F.when(iso_time, _int(text, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(iso_time, _int(text, 15, 2)).otherwise(F.lit(0))
+    second = F.when(iso_time, _int(text, 18, 2)).otherwise(F.lit(0))
+    return F.when(year >= 1, F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")))
 
 
 def parse_ingestion_time(raw: Column) -> Column:
@@ -65,18 +70,19 @@ def parse_ingestion_time(raw: Column) -> Column:
     digits and an offset (``Z``, ``+HH:MM``, ``-HH:MM``) is optional; a stamp
     without one is already UTC.  Any other text gives null.
     """
-    parts = [F.regexp_extract(raw, _ISO_STAMP, g) for g in range(1, 8)]
-    year, month, day, hour, minute = (p.cast("int") for p in parts[:5])
-    second = parts[5].cast("decimal(8,6)")
-    offset = parts[6]
-    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    rest = F.substring(raw, 20, 20)
+    offset = F.regexp_extract(rest, r"([+-]\d{2}:\d{2})$", 1)
+    fraction = F.regexp_extract(rest, r"^\.(\d{1,6})", 1)
+    second = F.concat(F.substring(raw, 18, 2), F.lit("."), F.when(fraction == "", F.lit("0")).otherwise(fraction))
+    local = F.try_make_timestamp_ntz(
+        _int(raw, 1, 4), _int(raw, 6, 2), _int(raw, 9, 2), _int(raw, 12, 2), _int(raw, 15, 2),
+        second.cast("decimal(8,6)"),
+    )
     sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(
-        offset.rlike(r"^[+-]"),
-        sign * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")),
+        offset != "", sign * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int"))
     ).otherwise(F.lit(0))
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local)
-    return F.when(raw.rlike(_ISO_STAMP), utc)
+    return F.when(raw.rlike(_ISO_STAMP), F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
 def date_parts(day: Column) -> list[Column]:

@@ -14,7 +14,7 @@ null, except that an integral number (``150.0``) fills an integer field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,14 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _field(obj: Column, name: str) -> Column:
+def field(obj: Column, name: str) -> Column:
+    """The member ``name`` of a variant object, as a variant (null when absent)."""
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def as_integer(value: Column, type_name: str = "bigint") -> Column:
+def as_integer(value: Column, type_name: str = "bigint", kind: Column | None = None) -> Column:
     """An integral JSON number as ``type_name``; anything else is null."""
-    kind = _kind(value)
+    kind = _kind(value) if kind is None else kind
     as_double = F.try_variant_get(value, "$", "double")
     integral = (kind == "BIGINT") | (
         (kind.startswith("DECIMAL") | (kind == "DOUBLE")) & (as_double == F.floor(as_double))
@@ -69,9 +70,9 @@ def as_integer(value: Column, type_name: str = "bigint") -> Column:
     return F.when(integral, F.try_variant_get(value, "$", type_name))
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: Column, kind: Column | None = None) -> Column:
     """A JSON number, or a marked non-finite token, as a double."""
-    kind = _kind(value)
+    kind = _kind(value) if kind is None else kind
     numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
     text = F.try_variant_get(value, "$", "string")
     return (
@@ -80,26 +81,29 @@ def as_double(value: Column) -> Column:
     )
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: Column, kind: Column | None = None) -> Column:
     """A JSON string, exactly as written."""
+    kind = _kind(value) if kind is None else kind
     text = F.try_variant_get(value, "$", "string")
-    return F.when((_kind(value) == "STRING") & ~text.startswith(_MARK), text)
+    return F.when((kind == "STRING") & ~text.startswith(_MARK), text)
 
 
-def as_boolean(value: Column) -> Column:
-    return F.when(_kind(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+def as_boolean(value: Column, kind: Column | None = None) -> Column:
+    kind = _kind(value) if kind is None else kind
+    return F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
-def as_int_array(value: Column) -> Column:
+def as_int_array(value: Column, kind: Column | None = None) -> Column:
     """A JSON array of integral numbers as array<int>; null if any element is not one."""
+    kind = _kind(value) if kind is None else kind
     items = F.try_variant_get(value, "$", "array<variant>")
     ok = F.forall(items, lambda e: F.is_variant_null(e) | as_integer(e, "int").isNotNull())
-    return F.when(_kind(value).startswith("ARRAY") & ok, F.transform(items, lambda e: as_integer(e, "int")))
+    return F.when(kind.startswith("ARRAY") & ok, F.transform(items, lambda e: as_integer(e, "int")))
 
 
 _EXTRACT = {
-    T.LongType(): lambda v: as_integer(v, "bigint"),
-    T.IntegerType(): lambda v: as_integer(v, "int"),
+    T.LongType(): lambda v, k: as_integer(v, "bigint", k),
+    T.IntegerType(): lambda v, k: as_integer(v, "int", k),
     T.DoubleType(): as_double,
     T.StringType(): as_string,
     T.BooleanType(): as_boolean,
@@ -109,9 +113,18 @@ _EXTRACT = {
 
 def typed_fields(obj: Column, fields: list[tuple[str, T.DataType]]) -> list[Column]:
     """One typed column per ``(name, type)`` read from the object ``obj``."""
-    return [_EXTRACT[t](_field(obj, n)).cast(t).alias(n) for n, t in fields]
+    return [_EXTRACT[t](field(obj, n), None).cast(t).alias(n) for n, t in fields]
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object text, in order of appearance."""
-    return F.json_object_keys(text)
+def with_typed_fields(df: DataFrame, obj_col: str, fields: list[tuple[str, T.DataType]],
+                      keep: list[str]) -> DataFrame:
+    """``keep`` columns plus one typed column per field of the object column.
+
+    Done in steps (member variants, their kinds, then values) so each member
+    is looked up once and each step stays small enough for generated code.
+    """
+    members = df.select(*keep, *[field(F.col(obj_col), n).alias(f"_v_{n}") for n, _ in fields])
+    kinds = members.select("*", *[_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n, _ in fields])
+    return kinds.select(
+        *keep, *[_EXTRACT[t](F.col(f"_v_{n}"), F.col(f"_k_{n}")).cast(t).alias(n) for n, t in fields]
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from marquee import config
 from marquee.functions.dates import date_parts, parse_ingestion_time
-from marquee.functions.json_fields import parse_object, strip_line, typed_fields
+from marquee.functions.json_fields import parse_object, strip_line, typed_fields, with_typed_fields
 from marquee.functions.keys import decode_key, is_bronze_data_key
 from marquee.schemas import BRONZE_BATCH_SCHEMA, BRONZE_COLUMNS, BRONZE_FIELDS, PARTITION_COLUMNS
 
@@ -22,16 +22,29 @@ BLANK, BAD, RECORD = "blank", "bad", "record"
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind`` (blank, bad or record) and ``obj`` (the parsed object of a record)."""
-    text = strip_line(F.col("line"))
-    obj = parse_object(text)
-    return lines.withColumns({"obj": obj, "kind": F.when(text == "", F.lit(BLANK)).when(obj.isNull(), F.lit(BAD)).otherwise(F.lit(RECORD))})
+    """Add ``kind`` (blank, bad or record) and ``obj`` (the parsed object of a record).
+
+    The stripped text and the parsed object are separate steps, so each is
+    computed once per line.
+    """
+    stripped = lines.withColumn("_text", strip_line(F.col("line")))
+    parsed = stripped.withColumn("obj", parse_object(F.col("_text")))
+    kind = F.when(F.col("_text") == "", F.lit(BLANK)).when(F.col("obj").isNull(), F.lit(BAD)).otherwise(F.lit(RECORD))
+    return parsed.withColumn("kind", kind).drop("_text")
+
+
+def records_only(classified: DataFrame, keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
+    """The record lines with their parsed object.
+
+    Selected by exploding a one-element array rather than by a filter: a
+    filter would be pushed below the parse and repeat it for every line.
+    """
+    one = F.when(F.col("kind") == RECORD, F.array("obj"))
+    return classified.select(*keep, F.explode(one).alias("obj"))
 
 
 def _records(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == RECORD).select(
-        "file_path", "line_no", *typed_fields(F.col("obj"), BRONZE_FIELDS)
-    )
+    return with_typed_fields(records_only(classified), "obj", BRONZE_FIELDS, ["file_path", "line_no"])
 
 
 def file_verdicts(classified: DataFrame) -> DataFrame:
@@ -86,7 +99,7 @@ def validation_report(lines: DataFrame) -> DataFrame:
 
 def known_and_dropped(lines: DataFrame) -> DataFrame:
     """Per record: which of the 13 known fields occur and which other keys are dropped."""
-    classified = classify_lines(lines).where(F.col("kind") == RECORD)
+    classified = records_only(classify_lines(lines))
     keys = F.map_keys(F.try_variant_get(F.col("obj"), "$", "map<string,variant>"))
     known = F.array(*[F.lit(c) for c in BRONZE_COLUMNS])
     return classified.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee.functions.dates import date_parts, iso_utc_text
-from marquee.functions.json_fields import as_integer, parse_object, typed_fields
+from marquee.functions.json_fields import as_integer, parse_object, with_typed_fields
 from marquee.schemas import MOVIE_FIELDS
 
 OK = 200
@@ -68,9 +68,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 
 def project_source_fields(pages: DataFrame) -> DataFrame:
     """The eleven known movie fields of every listed movie, typed; other keys dropped."""
-    return page_items(pages).select(
-        "fetch_id", F.col("position").cast("int"), *typed_fields(F.col("item"), MOVIE_FIELDS)
-    )
+    items = page_items(pages).withColumn("position", F.col("position").cast("int"))
+    return with_typed_fields(items, "item", MOVIE_FIELDS, ["fetch_id", "position"])
 
 
 def run_items(pages: DataFrame) -> DataFrame:
@@ -103,12 +102,14 @@ def stamp_ingestion(pages: DataFrame) -> DataFrame:
 
 def bronze_snapshot(pages: DataFrame) -> DataFrame:
     """Bronze rows of every usable run: typed fields, page, run stamp and date parts."""
-    items = run_items(pages)
-    return items.select(
-        "run_id", "position", *typed_fields(F.col("item"), MOVIE_FIELDS), "source_page",
-        iso_utc_text(F.col("run_started_at")).alias("ingestion_timestamp"),
-        *date_parts(F.to_date("run_started_at")),
-    )
+    items = run_items(pages).withColumns({
+        "ingestion_timestamp": iso_utc_text(F.col("run_started_at")),
+        "run_date": F.to_date("run_started_at"),
+    })
+    typed = with_typed_fields(items, "item", MOVIE_FIELDS,
+                              ["run_id", "position", "source_page", "ingestion_timestamp", "run_date"])
+    return typed.select("run_id", "position", *[n for n, _ in MOVIE_FIELDS], "source_page",
+                        "ingestion_timestamp", *date_parts(F.col("run_date")))
 
 
 def ingest_run_report(pages: DataFrame) -> DataFrame:
