@@ -1,9 +1,9 @@
 """Strict JSON reading of Bronze text with typed field extraction.
 
 A Bronze line is accepted only when it holds exactly one JSON object.
-Spark's parsers stop after the first value, so strictness is checked by
-parsing the text twice more inside an array and inside an object: text
-after the object then either adds an array element or breaks the syntax.
+Spark's parsers stop after the first value, so the text is parsed inside
+an array and inside an object instead: text after the object then either
+adds an array element or breaks the syntax of one of the two forms.
 ``NaN`` and ``Infinity`` are numbers in this feed; ``parse_json`` rejects
 them, so a line that fails is parsed again with those bare tokens turned
 into marked strings, which the numeric extractors turn back into doubles.
@@ -33,16 +33,23 @@ def strip_line(line: Column) -> Column:
 
 
 def _strict(text: Column) -> Column:
-    """Parse ``text`` as a variant when it is exactly one JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """Parse ``text`` as a variant when it is exactly one JSON object, else null.
+
+    ``[text, 0]`` must hold exactly the object and the 0, and ``{"m": text}``
+    must parse: text after the object either adds elements, breaks one of
+    the two forms, or closes a bracket the other form does not have.
+    """
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", 0]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
+    items = F.try_variant_get(as_element, "$", "array<variant>")
+    first = F.try_variant_get(as_element, "$[0]", "variant")
     one_object = (
-        F.schema_of_variant(parsed).startswith("OBJECT")
-        & (F.array_size(F.try_variant_get(as_element, "$", "array<variant>")) == 1)
+        (F.array_size(items) == 2)
+        & (F.try_variant_get(as_element, "$[1]", "int") == 0)
+        & F.schema_of_variant(first).startswith("OBJECT")
         & as_member.isNotNull()
     )
-    return F.when(one_object, parsed)
+    return F.when(one_object, first)
 
 
 def parse_object(text: Column) -> Column:
