@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marquee.workspace import checkpointed
+
 
 def number_in_order(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Sort ``df`` and add its 1-based place in that order, without a
@@ -17,11 +19,10 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "position")
     first so that counting and numbering see the same partitions.
     """
     cols = df.columns
-    tagged = (
+    tagged = checkpointed(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_index", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.workspace import checkpointed
 from marquee.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TABLE_COLUMNS
 
 
@@ -92,11 +93,11 @@ def repair_replays(spark: SparkSession, table: str) -> DataFrame:
     partitions that lose rows.  Returns those partitions."""
     silver = spark.table(table)
     repaired = without_replays(silver)
-    changed = changed_partitions(silver, repaired).checkpoint(eager=True)
+    changed = checkpointed(changed_partitions(silver, repaired))
     targets = changed.collect()  # one row per changed date partition
     if not targets:
         return changed
-    replacement = repaired.join(changed.select(*PARTITION_COLUMNS), PARTITION_COLUMNS, "left_semi").checkpoint(eager=True)
+    replacement = checkpointed(repaired.join(changed.select(*PARTITION_COLUMNS), PARTITION_COLUMNS, "left_semi"))
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
     for row in targets:
         if row["rows_after"] == 0:
@@ -121,6 +122,6 @@ def publish_table(df: DataFrame, table: str, path: str) -> DataFrame:
     """Replace a table whole: the new rows are computed and checkpointed first,
     then written over the table's files, so no row of an earlier publish survives
     and a failed computation leaves the old table in place."""
-    staged = df.checkpoint(eager=True)
+    staged = checkpointed(df)
     staged.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
     return staged.sparkSession.table(table)

@@ -27,6 +27,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
+    so later steps neither recompute it nor see it change."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job."""
     return f"{shared_root(spark)}/marquee/{label}-{uuid.uuid4().hex[:12]}"
