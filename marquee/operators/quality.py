@@ -122,21 +122,22 @@ def silver_movies(bronze: DataFrame, genre_names: DataFrame | None = None, min_v
 
 def silver_rejects(bronze: DataFrame, min_votes: int = config.MIN_VOTES, batch_col: str = "batch_id",
                    order_col: str = "position") -> DataFrame:
-    """Every Bronze row that does not reach Silver, with the first rule it broke."""
-    passed = passes_gate(min_votes)
-    first_passing = F.min(F.when(passed, F.col(order_col))).over(Window.partitionBy(batch_col, "id"))
+    """Every Bronze row that does not reach Silver, with the first rule it broke.
+
+    The first passing position of each (batch, id) is a partial aggregate
+    joined back to the rows, so a heavily repeated id is folded map-side and
+    a skewed join partition can be split by AQE.
+    """
+    rows = bronze.select(batch_col, order_col, "id", "vote_count", "title").withColumn("_pass", passes_gate(min_votes))
+    firsts = rows.where("_pass").groupBy(batch_col, "id").agg(F.min(order_col).alias("_first"))
+    joined = rows.join(firsts, [batch_col, "id"], "left")
     reason = (
         F.when(~F.coalesce(F.col("vote_count") >= min_votes, F.lit(False)), F.lit("low_votes"))
         .when(F.col("id").isNull(), F.lit("missing_id"))
         .when(F.col("title").isNull(), F.lit("missing_title"))
-        .when(F.col(order_col) != first_passing, F.lit("duplicate"))
-    )
-    return (
-        bronze.select(batch_col, order_col, "id", "vote_count", "title")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(batch_col, order_col, "id", "reason")
+        .when(F.col(order_col) != F.col("_first"), F.lit("duplicate"))
     )
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(batch_col, order_col, "id", "reason")
 
 
 def run_counts(bronze: DataFrame, min_votes: int = config.MIN_VOTES, batch_col: str = "batch_id") -> DataFrame:

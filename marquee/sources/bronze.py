@@ -8,6 +8,8 @@ tolerant read drops only that line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +111,30 @@ def known_and_dropped(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_from_storage(spark: SparkSession, root: str, prefix: str = config.BRONZE_PREFIX,
+                       suffix: str = config.BRONZE_SUFFIX) -> DataFrame:
+    """Bronze files under ``root/prefix`` as (file_path, line_no, line) rows.
+
+    Only names ending in ``suffix`` are read.  Each file (one fetch run, small)
+    is read whole by one task and split into numbered lines, so line order
+    needs no shuffle; ``file_path`` is the key relative to ``root``.
+    """
+    base = root.rstrip("/")
+    whole = (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{suffix}")
+        .text(f"{base}/{prefix}")
+        .select(F.col("_metadata.file_path").alias("full_path"), "value")
+    )
+    base_path = base.split(":", 1)[-1] if base.startswith(("file:", "hdfs:", "s3a:", "gs:", "abfs:")) else base
+    base_path = base_path.lstrip("/")
+    relative = F.regexp_extract("full_path", "^.*?" + re.escape(base_path) + "/(.*)$", 1)
+    key = F.try_url_decode(F.regexp_replace(relative, r"\+", "%2B"))
+    numbered = whole.select(key.alias("file_path"), F.posexplode(F.split("value", "\r?\n")).alias("idx", "line"))
+    return numbered.select("file_path", (F.col("idx") + 1).cast("int").alias("line_no"), "line")
+
+
 def bronze_files(lines: DataFrame, prefix: str = config.BRONZE_PREFIX, suffix: str = config.BRONZE_SUFFIX) -> DataFrame:
     """Lines of Bronze data files only (prefix and suffix checked on the path)."""
     return lines.where(is_bronze_data_key(F.col("file_path"), prefix, suffix))

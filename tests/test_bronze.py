@@ -93,3 +93,15 @@ def test_ndjson_round_trip(spark):
     assert back[1]["title"] is None and (back[1]["month"], back[1]["day"]) == ("05", "02")
     text = spark.read.text(path).collect()
     assert any('"title":null' in r[0] for r in text)
+
+
+def test_lines_read_from_storage_match_written_files(spark):
+    from tests.test_silver import bronze as bronze_rows
+    df = bronze_rows(spark, [dict(position=0, id=1), dict(position=1, id=2, title="a\nb")])
+    root = f"{run_folder(spark, 'test-storage')}/lake"
+    bronze.write_bronze(df, f"{root}/bronze/popular/feed=f000")
+    read = bronze.lines_from_storage(spark, root)
+    paths = {r["file_path"] for r in read.collect()}
+    assert paths and all(p.startswith("bronze/popular/feed=f000/year=2026/month=05/day=01/") for p in paths)
+    rows = bronze.bronze_read(read).collect()
+    assert sorted(r["id"] for r in rows) == [1, 2] and {r["title"] for r in rows} == {"t", "a\nb"}
