@@ -23,7 +23,7 @@ from marquee.functions.scores import recommendation_score as recommendation_scor
 from marquee.functions.scores import round2
 from marquee.operators import aggregates, quality, snapshots
 from marquee.operators.genres import explode_genres as explode
-from marquee.plans import marts, refresh, serving
+from marquee.plans import health, marts, refresh, serving
 from marquee.sources import bronze, feed, tables
 from marquee.schemas import SILVER_TABLE_COLUMNS
 from marquee.workspace import read_table, run_folder
@@ -196,6 +196,11 @@ def genre_performance_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(path).select("as_of_date", "genre", "movie_count", "avg_popularity", "performance_score")
 
 
+def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Silver partition: rows, copies, missing values and lateness."""
+    return health.silver_quality_report(_silver(spark, tables_dir))
+
+
 # --- Bronze rows to Silver -----------------------------------------------------
 
 def decode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:

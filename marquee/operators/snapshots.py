@@ -37,7 +37,8 @@ def recent_window(silver: DataFrame, as_of: dt.datetime, days: int = config.WIND
     partition columns lets the scan skip old partitions.
     """
     cutoff = to_instant(as_of) - dt.timedelta(days=days)
-    out = silver.where(F.col(ts_col) >= F.lit(cutoff).cast("timestamp_ntz"))
+    # Built from text, so the bound is the same whatever the session time zone.
+    out = silver.where(F.col(ts_col) >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     if partitioned_by_stamp_date:
         part_day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
         out = out.where(part_day >= F.lit(cutoff.date()))

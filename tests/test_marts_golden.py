@@ -84,3 +84,13 @@ def test_result_does_not_depend_on_partitioning(silver):
     one = marts.genre_performance(silver.coalesce(1), AS_OF).orderBy("genre").collect()
     many = marts.genre_performance(silver.repartition(7, "genres"), AS_OF).orderBy("genre").collect()
     assert one == many
+
+
+def test_window_bound_ignores_session_time_zone(spark, silver):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+        ids = sorted(r["id"] for r in marts.movie_ranking(silver, AS_OF).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert ids == [1, 2, 3, 5, 6, 7]
