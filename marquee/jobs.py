@@ -387,12 +387,11 @@ def gold_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Pending Bronze batches into Silver, appended, then the marts republished."""
+    """Pending Bronze batches into Silver, appended, then the marts republished
+    (as of the newest snapshot of the grown history unless ``as_of`` is given)."""
     folder = run_folder(spark, "end_to_end")
-    silver = _silver(spark, tables_dir)
-    instant = snapshots.resolve_as_of(silver, as_of)
-    return refresh.end_to_end(spark, _bronze(spark, tables_dir), silver, f"{folder}/silver", f"{folder}/gold",
-                              _genres(spark, tables_dir), instant)
+    return refresh.end_to_end(spark, _bronze(spark, tables_dir), _silver(spark, tables_dir), f"{folder}/silver",
+                              f"{folder}/gold", _genres(spark, tables_dir), as_of)
 
 
 def gold_publish(spark: SparkSession, tables_dir: str, as_of_1=None, as_of_2=None) -> DataFrame:
