@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from marquee import config
 from marquee.functions.dates import date_parts, parse_ingestion_time
@@ -111,28 +112,53 @@ def known_and_dropped(lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_from_storage(spark: SparkSession, root: str, prefix: str = config.BRONZE_PREFIX,
-                       suffix: str = config.BRONZE_SUFFIX) -> DataFrame:
-    """Bronze files under ``root/prefix`` as (file_path, line_no, line) rows.
+def number_lines(text: DataFrame) -> DataFrame:
+    """(file_path, line_no, line) from a text scan with ``full_path`` and ``value``.
 
-    Only names ending in ``suffix`` are read.  Each file (one fetch run, small)
-    is read whole by one task and split into numbered lines, so line order
-    needs no shuffle; ``file_path`` is the key relative to ``root``.
+    Files are read in splits, so no task holds a whole file.  A line's number
+    is the count of lines in the file's earlier splits plus its place in its
+    own split; both come from one-row-per-split aggregates, never from a
+    window over a file.
     """
-    base = root.rstrip("/")
-    whole = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .text(f"{base}/{prefix}")
-        .select(F.col("_metadata.file_path").alias("full_path"), "value")
+    # Both uses of ``tagged`` scan the same files into the same splits and
+    # partitions, so partition ids and row positions agree between them.
+    tagged = text.select(
+        "full_path", "value",
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_row"),
+    )
+    splits = tagged.groupBy("full_path", "_start", "_part").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("full_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = tagged.join(offsets, ["full_path", "_start", "_part"])
+    return numbered.select(
+        "full_path", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
     )
-    base_path = base.split(":", 1)[-1] if base.startswith(("file:", "hdfs:", "s3a:", "gs:", "abfs:")) else base
-    base_path = base_path.lstrip("/")
-    relative = F.regexp_extract("full_path", "^.*?" + re.escape(base_path) + "/(.*)$", 1)
-    key = F.try_url_decode(F.regexp_replace(relative, r"\+", "%2B"))
-    numbered = whole.select(key.alias("file_path"), F.posexplode(F.split("value", "\r?\n")).alias("idx", "line"))
-    return numbered.select("file_path", (F.col("idx") + 1).cast("int").alias("line_no"), "line")
+
+
+def relative_key(full_path: F.Column, root: str) -> F.Column:
+    """A storage path as its key under ``root``; %XX escapes decoded, '+' kept."""
+    base = root.rstrip("/")
+    base_path = base.split(":", 1)[-1] if re.match(r"^[a-z][a-z0-9+.-]*:", base) else base
+    relative = F.regexp_extract(full_path, "^.*?" + re.escape(base_path.lstrip("/")) + "/(.*)$", 1)
+    return F.try_url_decode(F.regexp_replace(relative, r"\+", "%2B"))
+
+
+def text_files(spark: SparkSession, paths, suffix: str = config.BRONZE_SUFFIX) -> DataFrame:
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
+    return reader.text(paths).select(F.col("_metadata.file_path").alias("full_path"), "value", "_metadata")
+
+
+def lines_from_storage(spark: SparkSession, root: str, prefix: str = config.BRONZE_PREFIX,
+                       suffix: str = config.BRONZE_SUFFIX) -> DataFrame:
+    """Bronze files under ``root/prefix`` as (file_path, line_no, line) rows;
+    only names ending in ``suffix`` are read, and ``file_path`` is the key
+    relative to ``root``."""
+    numbered = number_lines(text_files(spark, f"{root.rstrip('/')}/{prefix}", suffix))
+    return numbered.select(relative_key(F.col("full_path"), root).alias("file_path"), "line_no", "line")
 
 
 def bronze_files(lines: DataFrame, prefix: str = config.BRONZE_PREFIX, suffix: str = config.BRONZE_SUFFIX) -> DataFrame:

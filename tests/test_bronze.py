@@ -105,3 +105,21 @@ def test_lines_read_from_storage_match_written_files(spark):
     assert paths and all(p.startswith("bronze/popular/feed=f000/year=2026/month=05/day=01/") for p in paths)
     rows = bronze.bronze_read(read).collect()
     assert sorted(r["id"] for r in rows) == [1, 2] and {r["title"] for r in rows} == {"t", "a\nb"}
+
+
+def test_line_numbers_survive_split_reads(spark):
+    """A file read in many splits still numbers its lines 1..n in order."""
+    root = f"{run_folder(spark, 'test-splits')}/lake"
+    n = 30000
+    # Made-up Bronze file: numbered records padded to force several splits.
+    body = spark.range(1, n + 1).select(F.format_string('{"id": %d, "title": "%s"}', "id", F.lit("x" * 200)).alias("value"))
+    body.coalesce(1).write.text(f"{root}/bronze/popular/big")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(512 * 1024))
+    try:
+        read = bronze.lines_from_storage(spark, root, suffix=".txt")
+        rows = read.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == n
+    import json as _json
+    assert all(_json.loads(r["line"])["id"] == r["line_no"] for r in rows)
