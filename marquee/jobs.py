@@ -329,11 +329,11 @@ def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze rows of every usable run, written as dated NDJSON and read back."""
-    rows = feed.bronze_snapshot(_pages(spark, tables_dir))
+    """Bronze rows of every usable run, written as dated NDJSON and served from
+    what was written."""
     path = run_folder(spark, "bronze_snapshot")
-    rows.write.mode("append").partitionBy("year", "month", "day").option("ignoreNullFields", "false").json(path)
-    return rows
+    bronze.write_bronze(feed.bronze_snapshot(_pages(spark, tables_dir)).drop("year", "month", "day"), path)
+    return bronze.read_bronze_json(spark, path, bronze.run_bronze_schema())
 
 
 def bronze_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,11 +364,12 @@ def bronze_file_filter(spark: SparkSession, tables_dir: str, prefix: str = confi
 
 
 def silver_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze data files refined into Silver and appended by date."""
+    """Bronze data files refined into Silver, appended by date and served from
+    what was written."""
     rows = refresh.silver_from_files(_lines(spark, tables_dir), _genres(spark, tables_dir))
     path = run_folder(spark, "silver_from_files")
     rows.write.mode("append").partitionBy("year", "month", "day").parquet(path)
-    return rows
+    return tables.read_silver(spark, path, tables.SILVER_WITH_SOURCE_SCHEMA).select(*SILVER_TABLE_COLUMNS, "source_file")
 
 
 def feed_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,12 @@ from marquee.workspace import checkpointed
 from marquee.schemas import PARTITION_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, SILVER_TABLE_COLUMNS
 
 
+# Silver rows that remember the Bronze file they came from.
+SILVER_WITH_SOURCE_SCHEMA = T.StructType(
+    list(SILVER_SCHEMA.fields[:-3]) + [T.StructField("source_file", T.StringType())] + list(SILVER_SCHEMA.fields[-3:])
+)
+
+
 def append_silver(rows: DataFrame, path: str) -> None:
     """Append Silver rows under their date partitions; existing files are untouched."""
     (
