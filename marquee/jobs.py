@@ -201,6 +201,15 @@ def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.silver_quality_report(_silver(spark, tables_dir))
 
 
+def genre_trend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genre trend mart as of the end of every day with snapshots, written by day."""
+    history = refresh.genre_trend_history(_silver(spark, tables_dir))
+    path = run_folder(spark, "genre_trend_history")
+    refresh.write_daily_history(history, path)
+    return spark.read.parquet(path).select("as_of_date", "genre", "first_popularity", "last_popularity",
+                                           "popularity_change", "days_observed")
+
+
 # --- Bronze rows to Silver -----------------------------------------------------
 
 def decode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@ repeat deliveries and restarts; idempotent upserts."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from marquee.schemas import ARRIVALS_SCHEMA
 from marquee.streaming import catalog, daily
