@@ -50,7 +50,7 @@ def _records(classified: DataFrame) -> DataFrame:
     return with_typed_fields(records_only(classified), "obj", BRONZE_FIELDS, ["file_path", "line_no"])
 
 
-def file_verdicts(classified: DataFrame) -> DataFrame:
+def file_outcomes(classified: DataFrame) -> DataFrame:
     """One row per file: its first malformed line, null when it has none.
 
     Only file path, line number and kind are shuffled, never the text.
@@ -63,13 +63,13 @@ def file_verdicts(classified: DataFrame) -> DataFrame:
 def bronze_read(lines: DataFrame) -> DataFrame:
     """Records of files without a malformed line."""
     classified = classify_lines(lines)
-    rejected = file_verdicts(classified).where(F.col("first_bad_line").isNotNull()).select("file_path")
+    rejected = file_outcomes(classified).where(F.col("first_bad_line").isNotNull()).select("file_path")
     return _records(classified.join(rejected, "file_path", "left_anti"))
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Quarantine list of the strict read: file and first bad line number."""
-    return file_verdicts(classify_lines(lines)).where(F.col("first_bad_line").isNotNull())
+    return file_outcomes(classify_lines(lines)).where(F.col("first_bad_line").isNotNull())
 
 
 def bronze_read_tolerant(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every batch query with a reference statement matches it, on the regular
+"""Every batch query with a DuckDB statement matches it, on the regular
 tables and on the small copy with nulls, repeats and repeated keys."""
 
 import os
@@ -6,7 +6,7 @@ import os
 import pytest
 
 from marquee import jobs
-from marquee.reference_sql import statements
+from marquee.statements import statements
 
 from tests.compare import assert_same
 
