@@ -69,18 +69,30 @@ def partition_date(df: DataFrame):
     return F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
 
 
+def _grouped_copies(silver: DataFrame) -> DataFrame:
+    earliest = F.min_by(F.struct(*PARTITION_COLUMNS), partition_date(silver))
+    return silver.groupBy(*SILVER_COLUMNS).agg(earliest.alias("_p")).select(
+        *SILVER_COLUMNS, *[F.col(f"_p.{p}").alias(p) for p in PARTITION_COLUMNS]
+    )
+
+
 def without_replays(silver: DataFrame) -> DataFrame:
     """One row per group of copies (equal in all 15 Silver columns, nulls and NaN
     equal), kept in the earliest partition among them.
 
-    Grouping hashes all 15 columns, so a movie with many snapshots spreads
-    over many groups; map-side partial aggregation first folds copies that
-    share a task.
+    Copies share their movie and stamp, so a narrow count per (id, stamp) finds
+    the few rows that can have a copy; only those are grouped on all 15
+    columns, and every other row passes through untouched.  When the candidate
+    keys are small, the joins that split the table broadcast them and the full
+    rows are never shuffled.
     """
-    earliest = F.min_by(F.struct(*PARTITION_COLUMNS), partition_date(silver))
-    return silver.groupBy(*SILVER_COLUMNS).agg(earliest.alias("_p")).select(
-        *SILVER_COLUMNS, *[F.col(f"_p.{p}").alias(p) for p in PARTITION_COLUMNS]
-    )
+    keys = ["id", "ingestion_timestamp"]
+    repeated = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys])
+    match = F.col("id").eqNullSafe(F.col("_k_id")) & F.col("ingestion_timestamp").eqNullSafe(F.col("_k_ingestion_timestamp"))
+    single = silver.join(repeated, match, "left_anti")
+    candidates = silver.join(repeated, match, "left_semi")
+    return single.select(*SILVER_TABLE_COLUMNS).unionByName(_grouped_copies(candidates))
 
 
 def changed_partitions(silver: DataFrame, repaired: DataFrame) -> DataFrame:
