@@ -61,3 +61,12 @@ def test_window_prunes_partitions_of_a_stamp_dated_silver(spark, small):
     assert "PartitionFilters: [" in text and "PartitionFilters: []" not in text
     everything = silver.where("vote_count >= 100 AND ingestion_timestamp >= TIMESTAMP_NTZ'2026-05-02 00:00:00'")
     assert recent.count() == everything.count()
+
+
+def test_scale_settings_size_shuffles_from_input():
+    from marquee.settings import scale_settings
+    small = scale_settings(10 * 1024 * 1024)
+    huge = scale_settings(100 * 1024 ** 4)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
