@@ -68,5 +68,5 @@ def test_scale_settings_size_shuffles_from_input():
     small = scale_settings(10 * 1024 * 1024)
     huge = scale_settings(100 * 1024 ** 4)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)
+    assert int(huge["spark.sql.shuffle.partitions"]) == min(200_000, 100 * 1024 ** 4 // (256 * 1024 * 1024))
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
