@@ -49,6 +49,11 @@ def _genres(spark, d):
     return read_table(spark, d, "genre_names")
 
 
+def _keep(df: DataFrame, folder: str, name: str) -> None:
+    """Write a side output of a job (quarantine, report) under its run folder."""
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
 def _latest(spark, d, as_of=None):
     return marts.mart_inputs(_silver(spark, d), as_of)[1]
 
@@ -252,8 +257,14 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze rows cleaned into Silver snapshots, one per movie per batch."""
-    return quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir))
+    """Bronze rows cleaned into Silver snapshots, one per movie per batch, appended
+    by date (a batch with no surviving row writes nothing) and served from what
+    was written; records kept per batch are reported."""
+    bronze_rows = _bronze(spark, tables_dir)
+    folder = run_folder(spark, "silver_movies")
+    tables.append_silver(quality.silver_movies(bronze_rows, _genres(spark, tables_dir)), f"{folder}/silver")
+    _keep(quality.run_counts(bronze_rows), folder, "kept_per_batch")
+    return tables.read_silver(spark, f"{folder}/silver")
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +329,10 @@ def silver_dedup_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Feed pages and Bronze files -----------------------------------------------------
 
 def paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.paged_source(_pages(spark, tables_dir))
+    """Pages of fully successful runs; failed runs are reported, none of their pages kept."""
+    pages = _pages(spark, tables_dir)
+    _keep(feed.failed_runs(pages), run_folder(spark, "paged_source"), "failed_runs")
+    return feed.paged_source(pages)
 
 
 def flatten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,24 +354,34 @@ def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows of every usable run, written as dated NDJSON and served from
     what was written."""
-    path = run_folder(spark, "bronze_snapshot")
-    bronze.write_bronze(feed.bronze_snapshot(_pages(spark, tables_dir)).drop("year", "month", "day"), path)
-    return bronze.read_bronze_json(spark, path, bronze.run_bronze_schema())
+    folder = run_folder(spark, "bronze_snapshot")
+    pages = _pages(spark, tables_dir)
+    bronze.write_bronze(feed.bronze_snapshot(pages).drop("year", "month", "day"), f"{folder}/bronze")
+    _keep(feed.ingest_run_report(pages), folder, "run_report")
+    return bronze.read_bronze_json(spark, f"{folder}/bronze", bronze.run_bronze_schema())
 
 
 def bronze_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows written as dated NDJSON, then read back."""
-    path = run_folder(spark, "bronze_write")
-    bronze.write_bronze(_bronze(spark, tables_dir), path)
-    return bronze.read_bronze_json(spark, path)
+    folder = run_folder(spark, "bronze_write")
+    rejected = bronze.write_bronze(_bronze(spark, tables_dir), f"{folder}/bronze")
+    _keep(rejected, folder, "rejected_rows")
+    return bronze.read_bronze_json(spark, f"{folder}/bronze")
 
 
 def bronze_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.bronze_read(_lines(spark, tables_dir))
+    """Records of files without a malformed line; rejected files are quarantined
+    with their first bad line."""
+    lines = _lines(spark, tables_dir)
+    _keep(bronze.rejected_files(lines), run_folder(spark, "bronze_read"), "quarantine")
+    return bronze.bronze_read(lines)
 
 
 def bronze_read_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.bronze_read_tolerant(_lines(spark, tables_dir))
+    """Records of every well-formed line; malformed lines are quarantined with their text."""
+    lines = _lines(spark, tables_dir)
+    _keep(bronze.malformed_lines(lines), run_folder(spark, "bronze_read_tolerant"), "quarantine")
+    return bronze.bronze_read_tolerant(lines)
 
 
 def bronze_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,10 +399,13 @@ def bronze_file_filter(spark: SparkSession, tables_dir: str, prefix: str = confi
 def silver_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze data files refined into Silver, appended by date and served from
     what was written."""
-    rows = refresh.silver_from_files(_lines(spark, tables_dir), _genres(spark, tables_dir))
-    path = run_folder(spark, "silver_from_files")
-    rows.write.mode("append").partitionBy("year", "month", "day").parquet(path)
-    return tables.read_silver(spark, path, tables.SILVER_WITH_SOURCE_SCHEMA).select(*SILVER_TABLE_COLUMNS, "source_file")
+    lines = _lines(spark, tables_dir)
+    rows = refresh.silver_from_files(lines, _genres(spark, tables_dir))
+    folder = run_folder(spark, "silver_from_files")
+    rows.write.mode("append").partitionBy("year", "month", "day").parquet(f"{folder}/silver")
+    _keep(refresh.quarantine_files(lines), folder, "quarantine")
+    return tables.read_silver(spark, f"{folder}/silver", tables.SILVER_WITH_SOURCE_SCHEMA).select(
+        *SILVER_TABLE_COLUMNS, "source_file")
 
 
 def feed_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def test_global_means_are_broadcast(spark, small):
 
 
 def test_keep_first_limits_before_shuffle(spark, small):
-    text = plan(jobs.silver_movies(spark, small))
+    text = plan(quality.silver_movies(read_table(spark, small, "bronze_movies")))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
