@@ -400,10 +400,11 @@ def silver_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze data files refined into Silver, appended by date and served from
     what was written."""
     lines = _lines(spark, tables_dir)
-    rows = refresh.silver_from_files(lines, _genres(spark, tables_dir))
+    outcomes = refresh.data_file_outcomes(lines)
+    rows = refresh.silver_from_files(lines, _genres(spark, tables_dir), outcomes=outcomes)
     folder = run_folder(spark, "silver_from_files")
     rows.write.mode("append").partitionBy("year", "month", "day").parquet(f"{folder}/silver")
-    _keep(refresh.quarantine_files(lines), folder, "quarantine")
+    _keep(outcomes.where(F.col("first_bad_line").isNotNull()), folder, "quarantine")
     return tables.read_silver(spark, f"{folder}/silver", tables.SILVER_WITH_SOURCE_SCHEMA).select(
         *SILVER_TABLE_COLUMNS, "source_file")
 

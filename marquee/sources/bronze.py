@@ -60,10 +60,15 @@ def file_outcomes(classified: DataFrame) -> DataFrame:
     )
 
 
-def bronze_read(lines: DataFrame) -> DataFrame:
-    """Records of files without a malformed line."""
+def bronze_read(lines: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Records of files without a malformed line.
+
+    ``outcomes`` (from ``file_outcomes``) can be passed when the caller has
+    already materialised them, so the lines are classified only once more.
+    """
     classified = classify_lines(lines)
-    rejected = file_outcomes(classified).where(F.col("first_bad_line").isNotNull()).select("file_path")
+    outcomes = file_outcomes(classified) if outcomes is None else outcomes
+    rejected = outcomes.where(F.col("first_bad_line").isNotNull()).select("file_path")
     return _records(classified.join(rejected, "file_path", "left_anti"))
 
 
