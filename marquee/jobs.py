@@ -139,41 +139,50 @@ def split_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Gold marts and dashboard reads ---------------------------------------------
 
+def _published(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    """Replace the mart's table whole and serve it."""
+    return tables.publish_table(mart, name, f"{run_folder(spark, 'gold')}/{name}")
+
+
 def genre_performance(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return marts.genre_performance(_silver(spark, tables_dir), as_of)
+    """Which genres perform best, published as the ``genre_performance`` table."""
+    return _published(spark, marts.genre_performance(_silver(spark, tables_dir), as_of), "genre_performance")
 
 
 def movie_ranking(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return marts.movie_ranking(_silver(spark, tables_dir), as_of)
+    """Every recent movie's newest snapshot with its score, published as ``movie_ranking``."""
+    return _published(spark, marts.movie_ranking(_silver(spark, tables_dir), as_of), "movie_ranking")
 
 
 def overexposed_movies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return marts.overexposed_movies(_silver(spark, tables_dir), as_of)
+    """Popular but below-average-rated movies, published as ``overexposed_movies``."""
+    return _published(spark, marts.overexposed_movies(_silver(spark, tables_dir), as_of), "overexposed_movies")
 
 
 def genre_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return marts.genre_trend(_silver(spark, tables_dir), as_of)
+    """Each genre's popularity change over the window, published as ``genre_trend``."""
+    return _published(spark, marts.genre_trend(_silver(spark, tables_dir), as_of), "genre_trend")
 
 
 def genre_performance_sorted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return serving.sorted_by(genre_performance(spark, tables_dir, as_of), "performance_score", "genre")
+    return serving.sorted_by(marts.genre_performance(_silver(spark, tables_dir), as_of), "performance_score", "genre")
 
 
 def movie_ranking_sorted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return serving.sorted_by(movie_ranking(spark, tables_dir, as_of), "recommendation_score", "id")
+    return serving.sorted_by(marts.movie_ranking(_silver(spark, tables_dir), as_of), "recommendation_score", "id")
 
 
 def overexposed_sorted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return serving.sorted_by(overexposed_movies(spark, tables_dir, as_of), "popularity", "id")
+    return serving.sorted_by(marts.overexposed_movies(_silver(spark, tables_dir), as_of), "popularity", "id")
 
 
 def genre_trend_sorted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return serving.sorted_by(genre_trend(spark, tables_dir, as_of), "popularity_change", "genre")
+    return serving.sorted_by(marts.genre_trend(_silver(spark, tables_dir), as_of), "popularity_change", "genre")
 
 
 def top_movies(spark: SparkSession, tables_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """The k recent movies with the highest recommendation scores."""
-    return serving.top_k(movie_ranking(spark, tables_dir, as_of), k)
+    return serving.top_k(marts.movie_ranking(_silver(spark, tables_dir), as_of), k)
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from marquee import jobs
 from marquee.operators import quality, snapshots
+from marquee.plans import marts
 from marquee.sources import tables
 from marquee.workspace import read_table, run_folder
 
@@ -28,7 +29,7 @@ def small(data_root):
 
 
 def test_mart_scan_is_pruned_and_filtered(spark, small):
-    text = plan(jobs.genre_performance(spark, small))
+    text = plan(marts.genre_performance(read_table(spark, small, "silver_snapshots")))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
     assert "overview" not in scan and "original_title" not in scan
     assert "GreaterThanOrEqual(ingestion_timestamp" in scan and "GreaterThanOrEqual(vote_count,100)" in scan
@@ -36,7 +37,7 @@ def test_mart_scan_is_pruned_and_filtered(spark, small):
 
 
 def test_global_means_are_broadcast(spark, small):
-    text = plan(jobs.overexposed_movies(spark, small))
+    text = plan(marts.overexposed_movies(read_table(spark, small, "silver_snapshots")))
     assert "BroadcastNestedLoopJoin BuildRight" in text
 
 
