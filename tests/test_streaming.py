@@ -108,3 +108,13 @@ def test_genre_day_means_update_with_late_rows(spark):
     daily.start_genre_day_means(spark.readStream.schema(schema).parquet(landing), table, checkpoint).awaitTermination()
     got = {(r["genre"], r["day"].day): (r["snapshots"], r["avg_popularity"]) for r in daily.read_genre_day_means(spark, table).collect()}
     assert got == {("Action", 1): (2, 20.0), ("Drama", 1): (1, 10.0), ("Action", 2): (1, 20.0)}
+
+
+def test_first_batch_without_rows(spark):
+    folder = run_folder(spark, "test-incremental-empty")
+    job = pipeline(spark, folder)
+    from marquee.streaming.incremental import accepted_arrivals
+    job.process(accepted_arrivals(spark.createDataFrame([arrival("e", F3, 1)], ARRIVALS_SCHEMA)), 0)
+    assert read_incremental_silver(spark, job.silver_path).count() == 0
+    job.process(accepted_arrivals(spark.createDataFrame([arrival("a", F1, 2)], ARRIVALS_SCHEMA)), 1)
+    assert read_incremental_silver(spark, job.silver_path).count() == 2
