@@ -67,11 +67,13 @@ def movie_ranking_from_latest(latest: DataFrame) -> DataFrame:
 def compare_to_global_from_latest(latest: DataFrame) -> DataFrame:
     """Newest snapshots more popular yet lower rated than the means of all of them.
 
-    The means are one row, so joining them to every movie is a broadcast
-    nested-loop join with a one-row build side.
+    The means are one scalar subquery (a struct of both), computed once and
+    shipped to every task as a value, so no join is needed.
     """
-    means = global_means(latest)
-    paired = latest.crossJoin(F.broadcast(means))
+    means = global_means(latest).select(F.struct("avg_popularity", "avg_rating")).scalar()
+    paired = latest.withColumns(
+        {"avg_popularity": means.getField("avg_popularity"), "avg_rating": means.getField("avg_rating")}
+    )
     return paired.where(
         (F.col("popularity") > F.col("avg_popularity")) & (F.col("vote_average") < F.col("avg_rating"))
     )

@@ -48,15 +48,15 @@ def top_k(ranking: DataFrame, k: int = 10, score: str = "recommendation_score",
 
 
 def dashboard_kpis(movie_ranking: DataFrame, genre_performance: DataFrame, overexposed: DataFrame) -> DataFrame:
-    """Five headline figures; each is a one-row aggregate, so combining them is cheap."""
-    movies = movie_ranking.agg(
+    """Five headline figures: one aggregate over the ranking, plus the two other
+    marts' row counts as scalar subqueries."""
+    genres = genre_performance.agg(F.count(F.lit(1))).scalar()
+    over = overexposed.agg(F.count(F.lit(1))).scalar()
+    return movie_ranking.agg(
         F.count(F.lit(1)).alias("total_movies"),
         F.avg("vote_average").alias("avg_rating"),
         F.avg("popularity").alias("avg_popularity"),
-    )
-    genres = genre_performance.agg(F.count(F.lit(1)).alias("total_genres"))
-    over = overexposed.agg(F.count(F.lit(1)).alias("total_overexposed"))
-    return movies.crossJoin(genres).crossJoin(over)
+    ).select("*", genres.alias("total_genres"), over.alias("total_overexposed"))
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:

@@ -36,9 +36,9 @@ def test_mart_scan_is_pruned_and_filtered(spark, small):
     assert text.count("WindowGroupLimit") == 2
 
 
-def test_global_means_are_broadcast(spark, small):
+def test_global_means_are_one_scalar_subquery(spark, small):
     text = plan(marts.overexposed_movies(read_table(spark, small, "silver_snapshots")))
-    assert "BroadcastNestedLoopJoin BuildRight" in text
+    assert "Subquery" in text and "Join" not in text
 
 
 def test_keep_first_limits_before_shuffle(spark, small):
