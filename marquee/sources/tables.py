@@ -6,7 +6,7 @@ and ``day`` (kept as zero-padded text).  Gold marts are replaced whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,15 +20,21 @@ SILVER_WITH_SOURCE_SCHEMA = T.StructType(
 )
 
 
-def append_silver(rows: DataFrame, path: str) -> None:
-    """Append Silver rows under their date partitions; existing files are untouched."""
+def append_silver(rows: DataFrame, path: str) -> int:
+    """Append Silver rows under their date partitions; existing files are untouched.
+
+    Returns the number of rows written, observed during the write itself.
+    """
+    written = Observation("silver_append")
     (
         rows.select(*SILVER_TABLE_COLUMNS)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .repartition(*PARTITION_COLUMNS)
         .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+    return int(written.get["rows"])
 
 
 def read_silver(spark: SparkSession, path: str, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
