@@ -118,3 +118,20 @@ def test_first_batch_without_rows(spark):
     assert read_incremental_silver(spark, job.silver_path).count() == 0
     job.process(accepted_arrivals(spark.createDataFrame([arrival("a", F1, 2)], ARRIVALS_SCHEMA)), 1)
     assert read_incremental_silver(spark, job.silver_path).count() == 2
+
+
+def test_files_loaded_from_storage(spark):
+    """The storage loader finds written Bronze files by their notification keys."""
+    from marquee.sources import bronze
+    from marquee.streaming.incremental import accepted_arrivals, lines_from_files
+    from tests.test_silver import bronze as bronze_rows
+    folder = run_folder(spark, "test-incremental-files")
+    root = f"{folder}/lake"
+    bronze.write_bronze(bronze_rows(spark, [dict(position=0, id=1), dict(position=1, id=2)]),
+                        f"{root}/bronze/popular/feed=f000")
+    keys = [r["file_path"] for r in bronze.lines_from_storage(spark, root).select("file_path").distinct().collect()]
+    job = IncrementalSilver(silver_path=f"{folder}/silver", ledger_path=f"{folder}/ledger",
+                            quarantine_path=f"{folder}/quarantine", load_lines=lines_from_files(spark, root))
+    batch = spark.createDataFrame([arrival(f"e{i}", k, 1) for i, k in enumerate(keys)], ARRIVALS_SCHEMA)
+    job.process(accepted_arrivals(batch), 0)
+    assert sorted(r["id"] for r in read_incremental_silver(spark, job.silver_path).collect()) == [1, 2]
