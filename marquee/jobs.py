@@ -82,7 +82,7 @@ def explode_genres(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 
 def genre_stats(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Unrounded per-genre counts and means over the newest snapshots."""
-    return aggregates.genre_stats(marts.exploded_latest(_latest(spark, tables_dir, as_of)))
+    return aggregates.genre_stats(marts.exploded_latest(_latest(spark, tables_dir, as_of), mark_first=True))
 
 
 def global_means(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

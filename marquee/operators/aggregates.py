@@ -9,11 +9,19 @@ from marquee import config
 from marquee.functions.scores import round2
 
 
+def movie_count(exploded: DataFrame):
+    """Distinct movies per group: a sum of first-occurrence flags when each movie
+    has one row (one hash aggregate), else a distinct count."""
+    if "first_in_row" in exploded.columns:
+        return F.count(F.when(F.col("first_in_row"), 1)).alias("movie_count")
+    return F.count_distinct("id").alias("movie_count")
+
+
 def genre_stats(exploded: DataFrame) -> DataFrame:
     """Distinct movies and unrounded means per genre (a repeated name weighs twice
     in the means but counts once in ``movie_count``)."""
     return exploded.groupBy("genre").agg(
-        F.count_distinct("id").alias("movie_count"),
+        movie_count(exploded),
         F.avg("popularity").alias("avg_popularity"),
         F.max("popularity").alias("max_popularity"),
         F.avg("vote_average").alias("avg_rating"),

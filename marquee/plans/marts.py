@@ -42,12 +42,13 @@ def latest_snapshots(silver: DataFrame, as_of=None, **kwargs) -> DataFrame:
     return latest.select(*LATEST_COLUMNS)
 
 
-def exploded_latest(latest: DataFrame) -> DataFrame:
-    return explode_genres(latest).select("id", "genre", "popularity", "vote_average", "vote_count")
+def exploded_latest(latest: DataFrame, mark_first: bool = False) -> DataFrame:
+    cols = ["id", "genre", "popularity", "vote_average", "vote_count"] + (["first_in_row"] if mark_first else [])
+    return explode_genres(latest, mark_first=mark_first).select(*cols)
 
 
 def genre_performance_from_latest(latest: DataFrame) -> DataFrame:
-    stats = genre_stats(exploded_latest(latest))
+    stats = genre_stats(exploded_latest(latest, mark_first=True))
     return stats.select(
         "genre",
         "movie_count",

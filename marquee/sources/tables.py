@@ -93,8 +93,8 @@ def without_replays(silver: DataFrame) -> DataFrame:
     rows are never shuffled.
     """
     keys = ["id", "ingestion_timestamp"]
-    repeated = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys])
+    repeated = checkpointed(silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys]))
     match = F.col("id").eqNullSafe(F.col("_k_id")) & F.col("ingestion_timestamp").eqNullSafe(F.col("_k_ingestion_timestamp"))
     single = silver.join(repeated, match, "left_anti")
     candidates = silver.join(repeated, match, "left_semi")
