@@ -196,6 +196,7 @@ def write_bronze(bronze: DataFrame, path: str, mode: str = "append") -> DataFram
     dated = with_stamp_date(bronze)
     (
         dated.where(F.col("year").isNotNull())
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode(mode)
         .partitionBy(*PARTITION_COLUMNS)
         .option("ignoreNullFields", "false")

@@ -24,12 +24,14 @@ def append_silver(rows: DataFrame, path: str) -> int:
     """Append Silver rows under their date partitions; existing files are untouched.
 
     Returns the number of rows written, observed during the write itself.
+    Rows are rebalanced by date before the write: each date's rows land in
+    few files, and AQE splits a large date over several tasks.
     """
     written = Observation("silver_append")
     (
         rows.select(*SILVER_TABLE_COLUMNS)
         .observe(written, F.count(F.lit(1)).alias("rows"))
-        .repartition(*PARTITION_COLUMNS)
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
