@@ -164,6 +164,11 @@ def genre_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return _published(spark, marts.genre_trend(_silver(spark, tables_dir), as_of), "genre_trend")
 
 
+def movie_daily_change(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per recent movie and day, its last snapshot and the change since its previous day."""
+    return marts.movie_daily_change(_silver(spark, tables_dir), as_of)
+
+
 def genre_performance_sorted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return serving.sorted_by(marts.genre_performance(_silver(spark, tables_dir), as_of), "performance_score", "genre")
 

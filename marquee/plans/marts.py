@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from marquee import config
 from marquee.functions.scores import performance_score, recommendation_score, round2
 from marquee.operators.aggregates import first_last_by_day, genre_daily_mean, genre_stats, global_means
 from marquee.operators.genres import explode_genres
-from marquee.operators.snapshots import latest_per_key, resolve_as_of, windowed
+from marquee.operators.snapshots import TIE_BREAK, latest_per_key, resolve_as_of, windowed
 from marquee.schemas import (
     GENRE_PERFORMANCE_COLUMNS,
     GENRE_TREND_COLUMNS,
@@ -116,6 +117,26 @@ def genre_trend(silver: DataFrame, as_of=None, min_days: int = config.MIN_TREND_
     return genre_trend_from_recent(recent, min_days)
 
 
+def movie_daily_change(silver: DataFrame, as_of=None, **kwargs) -> DataFrame:
+    """Each recent movie's last snapshot per day, with the popularity change since
+    its previous observed day in the window.
+
+    Snapshots are first reduced to one per (movie, day), a partial aggregate,
+    so the per-movie window that finds the previous day sees at most one row
+    per day, however many snapshots a popular title has.
+    """
+    recent, _ = mart_inputs(silver, as_of, **kwargs)
+    daily = recent.groupBy("id", F.to_date("ingestion_timestamp").alias("day")).agg(
+        F.max_by(F.struct("popularity", "vote_average", "vote_count"),
+                 F.struct("ingestion_timestamp", *TIE_BREAK)).alias("s"))
+    before = Window.partitionBy("id").orderBy("day")
+    return daily.select(
+        "id", "day", "s.popularity", "s.vote_average", "s.vote_count",
+        F.lag("day").over(before).alias("previous_day"),
+        round2(F.col("s.popularity") - F.lag("s.popularity").over(before)).alias("popularity_change"),
+    )
+
+
 MARTS = {
     "genre_performance": lambda recent, latest: genre_performance_from_latest(latest),
     "movie_ranking": lambda recent, latest: movie_ranking_from_latest(latest),
