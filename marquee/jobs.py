@@ -9,6 +9,7 @@ given, so a rebuild reproduces the last refresh.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -307,37 +308,35 @@ def silver_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history with the cleaned pending batches appended and registered."""
     path = _seeded_silver(spark, tables_dir, "silver_append")
     tables.append_silver(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir)), path)
-    _register_fresh(spark, "marquee_silver_appended")
-    return tables.register_silver(spark, "marquee_silver_appended", path).select(*SILVER_TABLE_COLUMNS)
+    return tables.register_silver(spark, _fresh_table("silver_appended"), path).select(*SILVER_TABLE_COLUMNS)
 
 
-def _register_fresh(spark, table):
-    """Forget an earlier registration of ``table``; its files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+def _fresh_table(label: str) -> str:
+    """A table name of this run, so runs sharing a session never collide."""
+    return f"{label}_{uuid.uuid4().hex[:10]}"
 
 
 def silver_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the history as a partitioned table and count rows per partition."""
     path = _seeded_silver(spark, tables_dir, "silver_register")
-    _register_fresh(spark, "marquee_silver")
-    return tables.partition_row_counts(tables.register_silver(spark, "marquee_silver", path))
+    return tables.partition_row_counts(tables.register_silver(spark, _fresh_table("silver"), path))
 
 
 def catalog_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns of the registered Silver table, in order, with their types."""
     path = _seeded_silver(spark, tables_dir, "catalog_inspect")
-    _register_fresh(spark, "marquee_silver_described")
-    tables.register_silver(spark, "marquee_silver_described", path)
-    return tables.describe_columns(spark, "marquee_silver_described")
+    name = _fresh_table("silver")
+    tables.register_silver(spark, name, path)
+    return tables.describe_columns(spark, name)
 
 
 def silver_dedup_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history with replayed copies removed, rewriting only changed partitions."""
     path = _seeded_silver(spark, tables_dir, "silver_dedup_replays")
-    _register_fresh(spark, "marquee_silver_repaired")
-    tables.register_silver(spark, "marquee_silver_repaired", path)
-    tables.repair_replays(spark, "marquee_silver_repaired")
-    return spark.table("marquee_silver_repaired").select(*SILVER_TABLE_COLUMNS)
+    name = _fresh_table("silver")
+    tables.register_silver(spark, name, path)
+    tables.repair_replays(spark, name)
+    return spark.table(name).select(*SILVER_TABLE_COLUMNS)
 
 
 # --- Feed pages and Bronze files -----------------------------------------------------

@@ -56,3 +56,15 @@ def test_publish_leaves_no_stale_rows(spark):
     tables.publish_table(marts.movie_ranking(history, dt.datetime(2026, 5, 2)), "test_ranking", path)
     assert [r["id"] for r in spark.table("test_ranking").collect()] == [2]
     assert [r["id"] for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_catalog_inspect_lists_silver_columns(spark, data_root):
+    import os
+    from marquee import jobs
+    rows = [tuple(r) for r in jobs.catalog_inspect(spark, os.path.join(data_root, "sf0.01")).collect()]
+    expected = ["id bigint", "title string", "original_title string", "release_date timestamp_ntz",
+                "original_language string", "popularity double", "vote_average double", "vote_count bigint",
+                "adult boolean", "overview string", "source_page int", "ingestion_timestamp timestamp_ntz",
+                "genres string", "ingestion_date date", "audience_score bigint", "year string", "month string",
+                "day string"]
+    assert rows == [(i + 1, *e.split(" ")) for i, e in enumerate(expected)]
