@@ -291,6 +291,11 @@ def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def silver_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Bronze batch: records, kept rows and rejects by the first rule broken."""
+    return quality.reject_summary(_bronze(spark, tables_dir))
+
+
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.run_counts(_bronze(spark, tables_dir))
 

@@ -140,6 +140,28 @@ def silver_rejects(bronze: DataFrame, min_votes: int = config.MIN_VOTES, batch_c
     return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(batch_col, order_col, "id", "reason")
 
 
+REJECT_REASONS = ["low_votes", "missing_id", "missing_title", "duplicate"]
+
+
+def reject_summary(bronze: DataFrame, min_votes: int = config.MIN_VOTES, batch_col: str = "batch_id",
+                   order_col: str = "position") -> DataFrame:
+    """Per batch: records, rows kept and rows rejected under each rule.
+
+    Built from the per-row reasons (a partial aggregate joined back), then one
+    aggregate per batch; batches whose rows all pass still get a row.
+    """
+    reasons = silver_rejects(bronze, min_votes, batch_col, order_col)
+    per_reason = reasons.groupBy(batch_col).agg(
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS])
+    totals = bronze.groupBy(batch_col).agg(F.count(F.lit(1)).alias("records"))
+    joined = totals.join(per_reason, batch_col, "left")
+    rejected = sum(F.coalesce(F.col(r), F.lit(0)) for r in REJECT_REASONS)
+    return joined.select(
+        batch_col, "records", (F.col("records") - rejected).alias("kept"),
+        *[F.coalesce(F.col(r), F.lit(0)).alias(r) for r in REJECT_REASONS],
+    )
+
+
 def run_counts(bronze: DataFrame, min_votes: int = config.MIN_VOTES, batch_col: str = "batch_id") -> DataFrame:
     """Pages, records and kept records per batch.
 
