@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import config
-from marquee.functions.scores import round2
+from marquee.functions.scores import rounded_mean
 
 
 def movie_count(exploded: DataFrame):
@@ -37,7 +37,7 @@ def global_means(latest: DataFrame) -> DataFrame:
 def genre_daily_mean(exploded: DataFrame, ts_col: str = "ingestion_timestamp") -> DataFrame:
     """Rounded mean popularity per genre and calendar day of the stamp."""
     return exploded.groupBy("genre", F.to_date(ts_col).alias("ingestion_date")).agg(
-        round2(F.avg("popularity")).alias("avg_popularity")
+        rounded_mean(F.col("popularity")).alias("avg_popularity")
     )
 
 

@@ -11,7 +11,7 @@ latest AS (
 ),
 daily AS (
     SELECT trim(g, ' ') AS genre, CAST(ingestion_timestamp AS DATE) AS ingestion_date,
-           round(avg(popularity) * 100) / 100 + 0.0 AS avg_popularity
+           CASE WHEN count(*) FILTER (WHERE isnan(CAST(popularity AS DOUBLE)) OR abs(CAST(popularity AS DOUBLE)) >= 1e20) > 0 THEN round(avg(popularity) * 100) / 100 + 0.0 WHEN count(popularity) = 0 THEN NULL ELSE CAST(sign(sum(TRY_CAST(popularity AS DECIMAL(38,12)))) * ((2 * abs(CAST(sum(TRY_CAST(popularity AS DECIMAL(38,12))) * 100000000000000 AS HUGEINT)) + CAST(count(popularity) AS HUGEINT) * 1000000000000) // (2 * CAST(count(popularity) AS HUGEINT) * 1000000000000)) AS DOUBLE) / 100 + 0.0 END AS avg_popularity
     FROM recent, unnest(string_split(genres, ',')) AS t(g)
     GROUP BY 1, 2
 )

@@ -43,10 +43,8 @@ def _close(a, b) -> bool:
             return math.isnan(a) and math.isnan(b)
         if math.isinf(a) or math.isinf(b):
             return a == b
-        if abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b)):
-            return True
-        # round2 of a value within 1e-9 of a midpoint may go either way.
-        return abs(abs(a - b) - 0.01) < 1e-7 and abs(round(a * 100) - a * 100) < 1e-6
+        # Means are rounded from exact sums on both sides, so results agree to the last digits.
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
