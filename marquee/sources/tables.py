@@ -144,10 +144,22 @@ def repair_replays(spark: SparkSession, table: str) -> DataFrame:
     return changed
 
 
+def _stored_at(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether ``table`` exists and keeps its files at ``path``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return location is not None and location["data_type"].rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1])
+
+
 def publish_table(df: DataFrame, table: str, path: str) -> DataFrame:
-    """Replace a table whole: the new rows are computed and checkpointed first,
-    then written over the table's files, so no row of an earlier publish survives
-    and a failed computation leaves the old table in place."""
-    staged = checkpointed(df)
+    """Replace a table whole, so no row of an earlier publish survives.
+
+    When the table's current files are at ``path``, the new rows are computed
+    and checkpointed first, so a failed computation leaves the old table in
+    place; a table published to a new location needs no such copy.
+    """
+    spark = df.sparkSession
+    staged = checkpointed(df) if _stored_at(spark, table, path) else df
     staged.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
-    return staged.sparkSession.table(table)
+    return spark.table(table)
