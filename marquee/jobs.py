@@ -27,7 +27,7 @@ from marquee.operators.genres import explode_genres as explode
 from marquee.plans import health, marts, refresh, serving
 from marquee.sources import bronze, feed, tables
 from marquee.schemas import SILVER_TABLE_COLUMNS
-from marquee.workspace import read_table, run_folder
+from marquee.workspace import checkpointed, read_table, run_folder
 
 
 def _silver(spark, d):
@@ -93,7 +93,7 @@ def global_means(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
 
 def compare_to_global(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Newest snapshots above the mean popularity and below the mean rating."""
-    paired = marts.compare_to_global_from_latest(_latest(spark, tables_dir, as_of))
+    paired = marts.compare_to_global_from_latest(checkpointed(_latest(spark, tables_dir, as_of)))
     return paired.select("id", "popularity", "vote_average", "avg_popularity", "avg_rating")
 
 

@@ -23,6 +23,7 @@ from marquee.schemas import (
     MOVIE_RANKING_COLUMNS,
     OVEREXPOSED_COLUMNS,
 )
+from marquee.workspace import checkpointed
 
 # Columns of the newest snapshot that any mart publishes.
 _LATEST_KEEP = ["id", "title", "genres", "release_date", "original_language", "popularity",
@@ -106,9 +107,13 @@ def movie_ranking(silver: DataFrame, as_of=None, **kwargs) -> DataFrame:
 
 
 def overexposed_movies(silver: DataFrame, as_of=None, **kwargs) -> DataFrame:
-    """Recent movies more popular than average but rated below average."""
+    """Recent movies more popular than average but rated below average.
+
+    The newest snapshots feed both the means and the comparison, so they are
+    materialised once (one row per movie) instead of re-reading the window.
+    """
     _, latest = mart_inputs(silver, as_of, **kwargs)
-    return overexposed_from_latest(latest)
+    return overexposed_from_latest(checkpointed(latest))
 
 
 def genre_trend(silver: DataFrame, as_of=None, min_days: int = config.MIN_TREND_DAYS, **kwargs) -> DataFrame:
@@ -148,4 +153,5 @@ MARTS = {
 def all_marts(silver: DataFrame, as_of=None, **kwargs) -> dict[str, DataFrame]:
     """The four marts for one ``as_of``, sharing one window and one latest step."""
     recent, latest = mart_inputs(silver, as_of, **kwargs)
+    latest = checkpointed(latest)
     return {name: build(recent, latest) for name, build in MARTS.items()}
