@@ -71,3 +71,14 @@ def test_scale_settings_size_shuffles_from_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(huge["spark.sql.shuffle.partitions"]) == min(200_000, 100 * 1024 ** 4 // (256 * 1024 * 1024))
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_rejects_use_no_window(spark, small):
+    text = plan(quality.silver_rejects(read_table(spark, small, "bronze_movies")))
+    assert "Window" not in text and "HashAggregate" in text
+
+
+def test_daily_change_reduces_before_its_window(spark, small):
+    text = plan(marts.movie_daily_change(read_table(spark, small, "silver_snapshots")))
+    window_at = text.index("Window [")
+    assert "HashAggregate" in text[window_at:] or "ObjectHashAggregate" in text[window_at:] or "SortAggregate" in text[window_at:]
