@@ -94,3 +94,13 @@ def test_window_bound_ignores_session_time_zone(spark, silver):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert ids == [1, 2, 3, 5, 6, 7]
+
+
+def test_numbering_matches_a_plain_sort_across_partitions(spark):
+    import random
+    rng = random.Random(7)
+    rows = [(i, rng.choice([None, 1.5, 2.0, 2.5, 3.0, rng.random()])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, score double").repartition(13)
+    got = [(r["position"], r["id"]) for r in serving.sorted_by(df, "score", "id").collect()]
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert got == [(i + 1, r[0]) for i, r in enumerate(ordered)]
