@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 _ISO_STAMP = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)"
+    r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 

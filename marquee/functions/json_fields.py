@@ -14,7 +14,7 @@ null, except that an integral number (``150.0``) fills an integer field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,14 +22,20 @@ from pyspark.sql import types as T
 # ASCII information separators.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-# Bare non-finite number tokens outside strings, as ``json.loads`` reads them.
-_NON_FINITE = r"(?<=[:\[,]\s{0,64})(-?(?:NaN|Infinity))(?=\s*[,\]}])"
+# Text up to the next bare non-finite number, stepping over strings whole, and that token.
+_NON_FINITE = (
+    r'(?s)\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!NaN|Infinity)|N(?!aN)|I(?!nfinity))*+)'
+    r"(-?(?:NaN|Infinity))(?=\s*[,\]}])"
+)
 _MARK = "\u0000"
 
 
 def strip_line(line: Column) -> Column:
-    """The line without surrounding white space and one trailing comma."""
-    return F.regexp_replace(F.regexp_replace(line, _EDGE_SPACE, ""), ",$", "")
+    """The line without surrounding white space and one trailing comma.
+
+    A line that holds only a comma keeps it: it is not blank, and not an object.
+    """
+    return F.regexp_replace(F.regexp_replace(line, _EDGE_SPACE, ""), r"(?s)(?<=.),\z", "")
 
 
 def _strict(text: Column) -> Column:
@@ -53,8 +59,12 @@ def _strict(text: Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of a text holding exactly one JSON object (NaN allowed), else null."""
-    marked = F.regexp_replace(text, _NON_FINITE, '"\\\\u0000$1"')
+    """Variant of a text holding exactly one JSON object (NaN allowed), else null.
+
+    Of a repeated key the last value counts, which Spark reads only when told to.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.regexp_replace(text, _NON_FINITE, '$1"\\\\u0000$2"')
     return F.coalesce(_strict(text), F.when(marked != text, _strict(marked)))
 
 

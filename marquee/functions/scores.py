@@ -42,9 +42,11 @@ def rounded_mean(values: Column) -> Column:
 
 
 def audience_score(vote_average: Column) -> Column:
-    """The 0-10 rating as a 0-100 integer, truncated; null or NaN gives 0."""
-    scaled = F.nanvl(vote_average * 10.0, F.lit(0.0))
-    return F.coalesce(scaled, F.lit(0.0)).cast("long")
+    """The 0-10 rating as a 0-100 integer, truncated; null, NaN and values too large
+    for an integer (infinities among them) give 0."""
+    scaled = vote_average * 10.0
+    # NaN is greater than every number here.
+    return F.when(F.abs(scaled) < 9e18, scaled).otherwise(0.0).cast("long")
 
 
 def recommendation_score(popularity: Column, vote_average: Column, vote_count: Column,
