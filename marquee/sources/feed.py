@@ -18,24 +18,13 @@ from marquee.schemas import MOVIE_FIELDS
 OK = 200
 
 
-def with_run_outcome(pages: DataFrame) -> DataFrame:
-    """Add ``run_ok`` (every page of the run answered 200) and ``run_started_at``."""
-    run = Window.partitionBy("run_id")
-    return pages.withColumns(
-        {
-            "run_ok": F.bool_and(F.col("status") == OK).over(run),
-            "run_started_at": F.min("fetched_at").over(run),
-        }
-    )
-
-
 def paged_source(pages: DataFrame) -> DataFrame:
-    """Pages of runs whose pages all answered 200, bodies unchanged."""
-    return (
-        with_run_outcome(pages.select("run_id", "page", "status", "fetched_at", "body"))
-        .where("run_ok")
-        .select("run_id", F.col("page").alias("source_page"), "body")
-    )
+    """Pages of runs whose pages all answered 200, bodies unchanged.
+
+    Only the ids of failed runs are joined, so the bodies stay where they are.
+    """
+    usable = pages.join(failed_runs(pages), "run_id", "left_anti")
+    return usable.select("run_id", F.col("page").alias("source_page"), "body")
 
 
 def failed_runs(pages: DataFrame) -> DataFrame:

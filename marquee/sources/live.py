@@ -26,6 +26,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "run_id bigint, page int, fetched_at timestamp_ntz, status int, body string"
 
+# Status of a page that gave no answer at all.
+UNREACHABLE = 0
+
 
 class PageRequest(InputPartition):
     def __init__(self, run_id: int, page: int):
@@ -64,6 +67,8 @@ class CatalogPagesReader(DataSourceReader):
                 body = response.read().decode("utf-8")
         except urllib.error.HTTPError as error:
             status, body = error.code, error.read().decode("utf-8", "replace")
+        except OSError as error:  # refused, timed out or missing: voids this page's run alone
+            status, body = UNREACHABLE, str(error)
         yield (partition.run_id, partition.page, fetched_at, status, body)
 
 

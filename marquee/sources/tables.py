@@ -6,6 +6,10 @@ and ``day`` (kept as zero-padded text).  Gold marts are replaced whole.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +24,10 @@ SILVER_WITH_SOURCE_SCHEMA = T.StructType(
 )
 
 
+# Spark's folder name for a partition column without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def append_silver(rows: DataFrame, path: str) -> int:
     """Append Silver rows under their date partitions; existing files are untouched.
 
@@ -44,18 +52,30 @@ def read_silver(spark: SparkSession, path: str, schema: T.StructType = SILVER_SC
     return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _columns_on_disk(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every data column found in any file of the folder, with its type."""
+    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    return {f.name: f.dataType.simpleString() for f in merged.fields if f.name not in PARTITION_COLUMNS}
 
 
-def register_silver(spark: SparkSession, table: str, path: str, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
+def register_silver(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Register a Silver folder as a table partitioned by date and make every
-    partition on disk visible.  Files written with fewer columns read as nulls."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}' "
-        "OPTIONS (mergeSchema 'true')"
-    )
+    partition and every column on disk visible.
+
+    Columns come from the files, merged where they differ; a file without a column
+    reads as nulls.  A table that exists gains the columns it lacks.
+    """
+    found = _columns_on_disk(spark, path)
+    if spark.catalog.tableExists(table):
+        new = [f"`{name}` {kind}" for name, kind in found.items() if name not in spark.table(table).columns]
+        if new:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+    else:
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in [*found.items(), *((p, "string") for p in PARTITION_COLUMNS)])
+        spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) "
+            f"LOCATION '{path}' OPTIONS (mergeSchema 'true')"
+        )
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -103,14 +123,19 @@ def without_replays(silver: DataFrame) -> DataFrame:
     return single.select(*SILVER_TABLE_COLUMNS).unionByName(_grouped_copies(candidates))
 
 
+def _same_partition(a: DataFrame, b: DataFrame):
+    """Equal partition values; rows without a date share a partition too."""
+    return reduce(and_, [a[p].eqNullSafe(b[p]) for p in PARTITION_COLUMNS])
+
+
 def changed_partitions(silver: DataFrame, repaired: DataFrame) -> DataFrame:
     """Partitions whose row count drops when copies are removed."""
     before = partition_row_counts(silver).withColumnRenamed("row_count", "before")
     after = partition_row_counts(repaired).withColumnRenamed("row_count", "after")
     return (
-        before.join(after, PARTITION_COLUMNS, "left")
+        before.join(after, _same_partition(before, after), "left")
         .where(F.coalesce("after", F.lit(0)) < F.col("before"))
-        .select(*PARTITION_COLUMNS, F.coalesce("after", F.lit(0)).alias("rows_after"))
+        .select(*[before[p] for p in PARTITION_COLUMNS], F.coalesce("after", F.lit(0)).alias("rows_after"))
     )
 
 
@@ -123,15 +148,16 @@ def repair_replays(spark: SparkSession, table: str) -> DataFrame:
     targets = changed.collect()  # one row per changed date partition
     if not targets:
         return changed
-    replacement = checkpointed(repaired.join(changed.select(*PARTITION_COLUMNS), PARTITION_COLUMNS, "left_semi"))
+    replacement = checkpointed(repaired.join(changed, _same_partition(repaired, changed), "left_semi"))
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
     for row in targets:
         if row["rows_after"] == 0:
-            spec = ", ".join(f"{p}='{row[p]}'" for p in PARTITION_COLUMNS)
+            values = {p: NO_VALUE if row[p] is None else row[p] for p in PARTITION_COLUMNS}
+            spec = ", ".join(f"{p}='{v}'" for p, v in values.items())
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
             # The partition's rows are all copies kept elsewhere: replace its files with none.
             spark.createDataFrame([], silver.select(*SILVER_TABLE_COLUMNS).schema).write.mode("overwrite").parquet(
-                f"{location}/" + "/".join(f"{p}={row[p]}" for p in PARTITION_COLUMNS))
+                f"{location}/" + "/".join(f"{p}={v}" for p, v in values.items()))
     (
         replacement.select(*SILVER_TABLE_COLUMNS)
         .write.mode("overwrite")
@@ -144,22 +170,26 @@ def repair_replays(spark: SparkSession, table: str) -> DataFrame:
     return changed
 
 
-def _stored_at(spark: SparkSession, table: str, path: str) -> bool:
-    """Whether ``table`` exists and keeps its files at ``path``."""
-    if not spark.catalog.tableExists(table):
-        return False
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    return location is not None and location["data_type"].rstrip("/").endswith(path.rstrip("/").split(":", 1)[-1])
+# Version folders that this process has published; only these are ever removed.
+_published: dict[str, str] = {}
 
 
 def publish_table(df: DataFrame, table: str, path: str) -> DataFrame:
     """Replace a table whole, so no row of an earlier publish survives.
 
-    When the table's current files are at ``path``, the new rows are computed
-    and checkpointed first, so a failed computation leaves the old table in
-    place; a table published to a new location needs no such copy.
+    The new rows are written to a version folder of their own under ``path`` before
+    the table is pointed at it, so a publish that fails leaves the old table readable.
+    The version it replaces is then removed if this process published it.
     """
     spark = df.sparkSession
-    staged = checkpointed(df) if _stored_at(spark, table, path) else df
-    staged.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    version = f"{path}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(version)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")  # external: its files stay
+    spark.catalog.createTable(table, path=version, source="parquet")
+    replaced = _published.pop(table, None)
+    _published[table] = version
+    if replaced:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(replaced)
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
     return spark.table(table)

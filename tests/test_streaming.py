@@ -77,6 +77,17 @@ def test_stream_resumes_from_checkpoint(spark):
     assert read_ledger(spark, job.ledger_path).count() == 3
 
 
+def test_new_checkpoint_keeps_loaded_rows(spark):
+    folder = run_folder(spark, "test-new-checkpoint")
+    job = pipeline(spark, folder)
+    landing = f"{folder}/landing"
+    for n, key in enumerate([F1, F3]):
+        spark.createDataFrame([arrival(str(n), key, n)], ARRIVALS_SCHEMA).write.mode("append").parquet(landing)
+        job.start(spark.readStream.schema(ARRIVALS_SCHEMA).parquet(landing), f"{folder}/checkpoint-{n}").awaitTermination()
+    assert sorted(r["id"] for r in read_incremental_silver(spark, job.silver_path).collect()) == [1, 2]
+    assert sorted(r["object_key"] for r in read_ledger(spark, job.ledger_path).collect()) == [F1, F3]
+
+
 def snapshots(spark, rows):
     return spark.createDataFrame(
         [(i, f"M{i}", g, p, 7.0, v, t) for i, g, p, v, t in rows],

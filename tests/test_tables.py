@@ -1,7 +1,13 @@
 """Silver and Gold tables: registration, replay repair and whole replacement."""
 
 import datetime as dt
+import glob
+import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from marquee import jobs
 from marquee.plans import marts
 from marquee.schemas import SILVER_SCHEMA
 from marquee.sources import tables
@@ -55,16 +61,41 @@ def test_publish_leaves_no_stale_rows(spark):
     assert sorted(r["id"] for r in spark.table("test_ranking").collect()) == [1, 2]  # no upper bound
     tables.publish_table(marts.movie_ranking(history, dt.datetime(2026, 5, 2)), "test_ranking", path)
     assert [r["id"] for r in spark.table("test_ranking").collect()] == [2]
-    assert [r["id"] for r in spark.read.parquet(path).collect()] == [2]
-
-
-def test_catalog_inspect_lists_silver_columns(spark, data_root):
-    import os
-    from marquee import jobs
-    rows = [tuple(r) for r in jobs.catalog_inspect(spark, os.path.join(data_root, "sf0.01")).collect()]
-    expected = ["id bigint", "title string", "original_title string", "release_date timestamp_ntz",
-                "original_language string", "popularity double", "vote_average double", "vote_count bigint",
-                "adult boolean", "overview string", "source_page int", "ingestion_timestamp timestamp_ntz",
-                "genres string", "ingestion_date date", "audience_score bigint", "year string", "month string",
-                "day string"]
-    assert rows == [(i + 1, *e.split(" ")) for i, e in enumerate(expected)]
+    assert len([f for f in os.listdir(path.removeprefix("file:")) if f.startswith("version-")]) == 1
+
+
+def test_failed_publish_leaves_the_old_table(spark):
+    path = run_folder(spark, "test-failed-publish")
+    tables.publish_table(spark.range(3), "test_kept", path)
+    with pytest.raises(Exception, match="on purpose"):
+        tables.publish_table(spark.range(3).select(F.raise_error(F.lit("on purpose")).alias("id")), "test_kept", path)
+    assert spark.table("test_kept").count() == 3
+
+
+def test_register_merges_columns_of_all_files(spark):
+    path = run_folder(spark, "test-merge")
+    rows = silver_rows(spark, [dict(id=1), dict(id=2, day="02")])
+    tables.append_silver(rows.where("id = 1"), path)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path.removeprefix('file:')}/**/*.parquet", recursive=True)}
+    tables.register_silver(spark, "test_merged", path)
+    rows.where("id = 2").withColumn("runtime", F.lit(95)).write.mode("append").partitionBy("year", "month", "day").parquet(path)
+    table = tables.register_silver(spark, "test_merged", path)
+    assert {r["id"]: r["runtime"] for r in table.collect()} == {1: None, 2: 95}
+    assert "runtime" in {r["column_name"] for r in tables.describe_columns(spark, "test_merged").collect()}
+    assert all(os.path.getmtime(f) == t for f, t in before.items())
+
+
+def test_replays_without_a_date_are_repaired(spark):
+    path = run_folder(spark, "test-undated")
+    undated = dict(year=None, month=None, day=None)
+    tables.append_silver(silver_rows(spark, [dict(id=1, **undated), dict(id=1, **undated), dict(id=2)]), path)
+    tables.register_silver(spark, "test_undated", path)
+    tables.repair_replays(spark, "test_undated")
+    assert sorted((r["id"], r["day"]) for r in spark.table("test_undated").collect()) == [(1, None), (2, "01")]
+    assert "year=None" not in os.listdir(path.removeprefix("file:"))
+
+
+def test_preview_shows_a_few_whole_rows(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    shown = jobs.preview_rows(spark, folder)
+    assert 0 < shown.count() <= 10
