@@ -45,7 +45,3 @@ DEFAULT_GENRES = [
     (10752, "War"),
     (37, "Western"),
 ]
-
-# A dictionary up to this many entries is shipped to every task as one map
-# value; a larger one is joined instead.
-MAX_BROADCAST_GENRES = 100_000

@@ -9,7 +9,6 @@ given, so a rebuild reproduces the last refresh.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,46 +301,17 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Silver table management ------------------------------------------------------
 
-def _seeded_silver(spark, tables_dir, label):
-    """A Silver table in this run's folder, holding the given history."""
-    path = run_folder(spark, label)
-    tables.append_silver(_silver(spark, tables_dir), path)
-    return path
+def append_batches(spark: SparkSession, tables_dir: str, silver_path: str, table: str) -> DataFrame:
+    """Cleans the pending Bronze batches, appends them to the Silver history at
+    ``silver_path`` (its files stay as they are) and registers the result."""
+    tables.append_silver(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir)), silver_path)
+    return tables.register_silver(spark, table, silver_path).select(*SILVER_TABLE_COLUMNS)
 
 
-def silver_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history with the cleaned pending batches appended and registered."""
-    path = _seeded_silver(spark, tables_dir, "silver_append")
-    tables.append_silver(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir)), path)
-    return tables.register_silver(spark, _fresh_table("silver_appended"), path).select(*SILVER_TABLE_COLUMNS)
-
-
-def _fresh_table(label: str) -> str:
-    """A table name of this run, so runs sharing a session never collide."""
-    return f"{label}_{uuid.uuid4().hex[:10]}"
-
-
-def silver_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the history as a partitioned table and count rows per partition."""
-    path = _seeded_silver(spark, tables_dir, "silver_register")
-    return tables.partition_row_counts(tables.register_silver(spark, _fresh_table("silver"), path))
-
-
-def catalog_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns of the registered Silver table, in order, with their types."""
-    path = _seeded_silver(spark, tables_dir, "catalog_inspect")
-    name = _fresh_table("silver")
-    tables.register_silver(spark, name, path)
-    return tables.describe_columns(spark, name)
-
-
-def silver_dedup_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history with replayed copies removed, rewriting only changed partitions."""
-    path = _seeded_silver(spark, tables_dir, "silver_dedup_replays")
-    name = _fresh_table("silver")
-    tables.register_silver(spark, name, path)
-    tables.repair_replays(spark, name)
-    return spark.table(name).select(*SILVER_TABLE_COLUMNS)
+def refresh_lake(spark: SparkSession, tables_dir: str, silver_path: str, gold_path: str, as_of=None) -> DataFrame:
+    """Pending Bronze batches into the Silver history at ``silver_path``, then the marts
+    republished (as of the newest snapshot of the grown history unless ``as_of`` is given)."""
+    return refresh.end_to_end(spark, _bronze(spark, tables_dir), silver_path, gold_path, _genres(spark, tables_dir), as_of)
 
 
 # --- Feed pages and Bronze files -----------------------------------------------------
@@ -391,8 +361,9 @@ def bronze_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of files without a malformed line; rejected files are quarantined
     with their first bad line."""
     lines = _lines(spark, tables_dir)
-    _keep(bronze.rejected_files(lines), run_folder(spark, "bronze_read"), "quarantine")
-    return bronze.bronze_read(lines)
+    outcomes = checkpointed(bronze.file_outcomes(bronze.classify_lines(lines)))
+    _keep(outcomes.where(F.col("first_bad_line").isNotNull()), run_folder(spark, "bronze_read"), "quarantine")
+    return bronze.bronze_read(lines, outcomes)
 
 
 def bronze_read_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,6 +377,11 @@ def bronze_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.validation_report(_lines(spark, tables_dir))
 
 
+def bronze_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Bronze data file: the first bad line that got it rejected, or the rows the gate took."""
+    return health.quarantine_report(_lines(spark, tables_dir))
+
+
 def keep_known_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze.known_and_dropped(_lines(spark, tables_dir))
 
@@ -431,8 +407,8 @@ def feed_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed pages landed as Bronze and cleaned into Silver, one batch per run."""
     folder = run_folder(spark, "feed_to_silver")
     rows = refresh.feed_to_silver(spark, _pages(spark, tables_dir), f"{folder}/bronze", _genres(spark, tables_dir))
-    tables.append_silver(rows, f"{folder}/silver")
-    return rows
+    rows.write.partitionBy("year", "month", "day").parquet(f"{folder}/silver")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/silver").select(*rows.columns)
 
 
 # --- Publishing --------------------------------------------------------------------
@@ -442,14 +418,6 @@ def gold_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return refresh.publish_marts(spark, _silver(spark, tables_dir), run_folder(spark, "gold"), as_of)
 
 
-def end_to_end_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Pending Bronze batches into Silver, appended, then the marts republished
-    (as of the newest snapshot of the grown history unless ``as_of`` is given)."""
-    folder = run_folder(spark, "end_to_end")
-    return refresh.end_to_end(spark, _bronze(spark, tables_dir), _silver(spark, tables_dir), f"{folder}/silver",
-                              f"{folder}/gold", _genres(spark, tables_dir), as_of)
-
-
 def gold_publish(spark: SparkSession, tables_dir: str, as_of_1=None, as_of_2=None) -> DataFrame:
     """Publish the ranking mart for one instant, then for another, to one table;
     returns the table after the second publish."""

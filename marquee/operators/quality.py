@@ -18,16 +18,11 @@ from marquee.functions.scores import audience_score
 from marquee.schemas import SILVER_COLUMNS
 
 
-def genre_lookup(genre_names: DataFrame | None, max_entries: int = config.MAX_BROADCAST_GENRES) -> Column | None:
-    """The dictionary as a literal map column, or None when it is too large
-    to ship to every task (callers then join instead)."""
-    if genre_names is None:
-        pairs = config.DEFAULT_GENRES
-    else:
-        rows = genre_names.select("genre_id", "name").limit(max_entries + 1).collect()
-        if len(rows) > max_entries:
-            return None
-        pairs = [(r["genre_id"], r["name"]) for r in rows if r["genre_id"] is not None]
+def genre_lookup(genre_names: DataFrame | None) -> Column:
+    """The feed's genre dictionary (a few dozen fixed entries) as a literal map column."""
+    pairs = config.DEFAULT_GENRES
+    if genre_names is not None:
+        pairs = [tuple(r) for r in genre_names.select("genre_id", "name").where("genre_id is not null").collect()]
     if not pairs:
         return F.create_map().cast("map<int,string>")
     return F.map_from_arrays(
@@ -39,29 +34,7 @@ def genre_lookup(genre_names: DataFrame | None, max_entries: int = config.MAX_BR
 def with_genres(df: DataFrame, genre_names: DataFrame | None = None, ids_col: str = "genre_ids",
                 out_col: str = "genres") -> DataFrame:
     """Add the decoded genre text of every row's genre id list."""
-    lookup = genre_lookup(genre_names)
-    if lookup is not None:
-        return df.withColumn(out_col, decode_with_map(F.col(ids_col), lookup))
-    # A dictionary too large for a map value: explode, join and regroup per row.
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    items = keyed.select("_row", F.posexplode(ids_col).alias("_pos", "_gid"))
-    named = items.join(
-        genre_names.select(F.col("genre_id").cast("int").alias("_gid"), F.col("name").alias("_name")), "_gid", "left"
-    )
-    joined = named.groupBy("_row").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_name", F.lit(config.UNKNOWN_GENRE)).alias("n")))),
-                lambda s: s["n"],
-            ),
-            config.GENRE_SEPARATOR,
-        ).alias("_names")
-    )
-    out = keyed.join(joined, "_row", "left").withColumn(
-        out_col,
-        F.when(F.col(ids_col).isNull(), F.lit(config.UNKNOWN_GENRE)).otherwise(F.coalesce("_names", F.lit(""))),
-    )
-    return out.drop("_row", "_names")
+    return df.withColumn(out_col, decode_with_map(F.col(ids_col), genre_lookup(genre_names)))
 
 
 def passes_gate(min_votes: int = config.MIN_VOTES) -> Column:

@@ -12,12 +12,14 @@ from marquee import config
 
 
 def to_instant(value) -> dt.datetime:
-    """Accept a datetime, a date or ISO text as an instant (UTC, no zone)."""
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, dt.date):
+    """Accept a datetime, a date or ISO text as an instant (UTC, no zone).
+
+    A value with an offset is converted; one without is already UTC.
+    """
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return dt.datetime(value.year, value.month, value.day)
-    return dt.datetime.fromisoformat(str(value).replace("Z", "")).replace(tzinfo=None)
+    instant = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+    return instant.astimezone(dt.timezone.utc).replace(tzinfo=None) if instant.tzinfo else instant
 
 
 def resolve_as_of(silver: DataFrame, as_of=None, ts_col: str = "ingestion_timestamp") -> dt.datetime:

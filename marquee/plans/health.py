@@ -1,11 +1,15 @@
-"""Health of the Silver history, per date partition, for the data team's review."""
+"""Health of the Silver history and of the Bronze files, for the data team's review."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.schemas import PARTITION_COLUMNS, SILVER_COLUMNS
+from marquee import config
+from marquee.functions.json_fields import typed_fields
+from marquee.operators.quality import passes_gate
+from marquee.schemas import BRONZE_FIELDS, PARTITION_COLUMNS, SILVER_COLUMNS
+from marquee.sources.bronze import BAD, RECORD, bronze_files, classify_lines
 
 
 def silver_quality_report(silver: DataFrame) -> DataFrame:
@@ -31,3 +35,35 @@ def silver_quality_report(silver: DataFrame) -> DataFrame:
         rows_where(F.col("release_date").isNull()).alias("unparsed_release_date"),
         F.max(F.datediff(part_day, F.col("ingestion_date"))).alias("max_days_late"),
     )
+
+
+def _folder_date(path):
+    """The date in ``year=YYYY/month=MM/day=DD`` folders; null if there is none or it is no real date."""
+    folders = r"(?:^|/)year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
+    part = lambda i: F.when(path.rlike(folders), F.regexp_extract(path, folders, i)).cast("int")
+    return F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)")).cast("date")
+
+
+def quarantine_report(lines: DataFrame, prefix: str = config.BRONZE_PREFIX, min_votes: int = config.MIN_VOTES) -> DataFrame:
+    """Why rows of each Bronze data file are missing from Silver.
+
+    A file with a malformed line is rejected whole and listed with the first such
+    line.  An accepted file is listed with its records, those that fail the gate and
+    those that repeat the id of an earlier passing record.
+    """
+    classified = classify_lines(bronze_files(lines, prefix))
+    fields = [(name, kind) for name, kind in BRONZE_FIELDS if name in ("id", "title", "vote_count")]
+    rows = classified.select("file_path", "line_no", "line", "kind", *typed_fields(F.col("obj"), fields))
+    bad, record, passes = F.col("kind") == BAD, F.col("kind") == RECORD, passes_gate(min_votes)
+    files = rows.groupBy("file_path").agg(
+        F.min(F.when(bad, F.struct("line_no", "line"))).alias("bad"),
+        F.count(F.when(record, 1)).alias("records"),
+        F.count(F.when(record & ~passes, 1)).alias("failed_gate"),
+        (F.count(F.when(record & passes, 1)) - F.count_distinct(F.when(record & passes, F.col("id")))).alias("duplicates"),
+    )
+    rejected = F.col("bad").isNotNull()
+    return files.select(
+        _folder_date(F.col("file_path")).alias("day"), "file_path", rejected.alias("rejected"),
+        F.col("bad.line_no").cast("int").alias("bad_line_no"), F.col("bad.line").alias("bad_line"),
+        *[F.when(~rejected, F.col(c)).alias(c) for c in ("records", "failed_gate", "duplicates")],
+    )

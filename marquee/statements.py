@@ -10,6 +10,6 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def statements() -> dict[str, str]:
-    """Query name -> DuckDB SQL, for every statement in the package."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_ROOT.rglob("*.sql"))}
+def statements(root: Path = _ROOT) -> dict[str, str]:
+    """Query name -> DuckDB SQL, for every statement under a folder."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(root.rglob("*.sql"))}

@@ -123,3 +123,17 @@ def test_line_numbers_survive_split_reads(spark):
     assert len(rows) == n
     import json as _json
     assert all(_json.loads(r["line"])["id"] == r["line_no"] for r in rows)
+
+
+def test_quarantine_report_explains_missing_rows(spark):
+    from marquee.plans.health import quarantine_report
+    from marquee.plans.refresh import silver_from_files
+    ok, bad, blank = (f"bronze/popular/{p}.json" for p in ("year=2026/month=02/day=03/a", "year=2026/month=02/day=30/b", "c"))
+    record = '{"id": %s, "title": "t", "vote_count": %s}'
+    # Made-up files: one with repeats and low votes, one malformed, one blank, one elsewhere.
+    rows = [(ok, 1, record % (1, 5)), (ok, 2, record % (1, 500)), (ok, 3, record % (1, 600)), (ok, 4, record % ("null", 600)), (ok, 5, record % (2, 100)),
+            (bad, 1, record % (3, 500)), (bad, 9, "{worse"), (bad, 4, " {bad "), (blank, 1, "  "), ("bronze/tmp/x.json", 1, "{bad")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    got = {r["file_path"]: (str(r["day"]), *r[2:]) for r in quarantine_report(lines).collect()}
+    assert got == {ok: ("2026-02-03", False, None, None, 5, 2, 1), bad: ("None", True, 4, " {bad ", None, None, None), blank: ("None", False, None, None, 0, 0, 0)}
+    assert silver_from_files(lines).count() == 5 - 2 - 1

@@ -14,17 +14,20 @@ def bronze(spark, rows):
     return spark.createDataFrame([tuple(r[f.name] for f in BRONZE_BATCH_SCHEMA.fields) for r in full], BRONZE_BATCH_SCHEMA)
 
 
-def test_standard_batch(spark):
+def test_rows_are_typed_and_gated(spark):
     df = bronze(spark, [
-        dict(position=0, id=100, title="Alpha", genre_ids=[28, 12], popularity=150.5, vote_average=7.8, vote_count=1200),
-        dict(position=1, id=200, title="Beta", genre_ids=[18, 35], popularity=45.2, vote_average=6.1, vote_count=350),
-        dict(position=2, id=300, title="Gamma", genre_ids=[27, 53], popularity=200.0, vote_average=5.5, vote_count=80),
+        dict(position=0, id=7001, title="Harbour Lights", genre_ids=[99, 10402, 99], vote_average=6.45, vote_count=100,
+             ingestion_timestamp="2026-02-28T22:10:00-04:00"),
+        dict(position=1, id=7002, title="", genre_ids=[5], vote_average=float("inf"), vote_count=101),
+        dict(position=2, id=7003, title="Dust", vote_count=99),
+        dict(position=3, id=7004, title="Nine Bells", genre_ids=[], vote_average=None, vote_count=4000),
     ])
-    rows = {r["id"]: r for r in quality.silver_movies(df).collect()}
-    assert set(rows) == {100, 200}
-    assert rows[100]["genres"] == "Action, Adventure" and rows[100]["audience_score"] == 78
-    assert rows[200]["genres"] == "Drama, Comedy" and rows[200]["audience_score"] == 61
-    assert (rows[100]["year"], rows[100]["month"], rows[100]["day"]) == ("2026", "05", "01")
+    rows = {r["id"]: (r["genres"], r["audience_score"], r["year"], r["month"], r["day"]) for r in quality.silver_movies(df).collect()}
+    assert rows == {
+        7001: ("Documentary, Music, Documentary", 64, "2026", "03", "01"),
+        7002: ("Unknown", 0, "2026", "05", "01"),
+        7004: ("", 0, "2026", "05", "01"),
+    }
 
 
 def test_gate_before_keep_first(spark):
@@ -54,20 +57,12 @@ def test_batch_with_no_survivor_still_counted(spark):
     assert [tuple(r) for r in quality.run_counts(df).collect()] == [("b1", 1, 2, 0)]
 
 
-def test_dictionary_table_and_join_fallback(spark):
+def test_dictionary_table(spark):
     df = bronze(spark, [dict(position=0, genre_ids=[28, 99999, 28]), dict(position=1, genre_ids=None),
                         dict(position=2, genre_ids=[])])
-    names = spark.createDataFrame([(28, "Action")], "genre_id int, name string")
-    expected = {0: "Action, Unknown, Action", 1: "Unknown", 2: ""}
+    names = spark.createDataFrame([(28, "Heist"), (None, "Nothing")], "genre_id int, name string")
     got = {r["position"]: r["genres"] for r in quality.with_genres(df, names).collect()}
-    assert got == expected
-    original = quality.genre_lookup
-    try:
-        quality.genre_lookup = lambda *a, **k: None  # force the join path used for huge dictionaries
-        joined = {r["position"]: r["genres"] for r in quality.with_genres(df, names).collect()}
-    finally:
-        quality.genre_lookup = original
-    assert joined == expected
+    assert got == {0: "Heist, Unknown, Heist", 1: "Unknown", 2: ""}
 
 
 @pytest.mark.parametrize("stamp,day", [("2026-05-01T23:30:00-06:00", "02"), ("bad", None)])
