@@ -23,7 +23,7 @@ from marquee.functions.scores import recommendation_score as recommendation_scor
 from marquee.functions.scores import round2
 from marquee.operators import aggregates, quality, snapshots
 from marquee.operators.genres import explode_genres as explode
-from marquee.plans import health, marts, refresh, serving
+from marquee.plans import anomalies, health, marts, refresh, serving
 from marquee.sources import bronze, feed, tables
 from marquee.schemas import SILVER_TABLE_COLUMNS
 from marquee.workspace import checkpointed, read_table, run_folder
@@ -229,6 +229,11 @@ def genre_trend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            "popularity_change", "days_observed")
 
 
+def popularity_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots to look at before they sway the marts: popularity far off the movie's last 30 days."""
+    return anomalies.popularity_anomalies(_silver(spark, tables_dir))
+
+
 # --- Bronze rows to Silver -----------------------------------------------------
 
 def decode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
