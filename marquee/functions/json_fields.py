@@ -72,6 +72,17 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def json_type(value: Column) -> Column:
+    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
+    kind = _kind(value)
+    marked = F.try_variant_get(value, "$", "string").startswith(_MARK)
+    return (
+        F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "BOOLEAN", "boolean")
+        .when(kind == "STRING", F.when(marked, "number").otherwise("string"))
+        .when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object").otherwise("number")
+    )
+
+
 def field(obj: Column, name: str) -> Column:
     """The member ``name`` of a variant object, as a variant (null when absent)."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

@@ -49,12 +49,18 @@ def audience_score(vote_average: Column) -> Column:
     return F.when(F.abs(scaled) < 9e18, scaled).otherwise(0.0).cast("long")
 
 
-def recommendation_score(popularity: Column, vote_average: Column, vote_count: Column,
+def recommendation_total(popularity: Column, vote_average: Column, vote_count: Column,
                          weights=(config.POPULARITY_WEIGHT, config.RATING_WEIGHT, config.VOTES_WEIGHT)) -> Column:
-    """Per-movie score; votes are divided by 100 as integers (350 gives 3)."""
+    """Per-movie score, unrounded; votes are divided by 100 as integers (350 gives 3)."""
     wp, wr, wv = weights
     votes = F.floor(vote_count / 100)
-    return round2(popularity * wp + vote_average * 10 * wr + votes * wv)
+    return popularity * wp + vote_average * 10 * wr + votes * wv
+
+
+def recommendation_score(popularity: Column, vote_average: Column, vote_count: Column,
+                         weights=(config.POPULARITY_WEIGHT, config.RATING_WEIGHT, config.VOTES_WEIGHT)) -> Column:
+    """``recommendation_total`` as published."""
+    return round2(recommendation_total(popularity, vote_average, vote_count, weights))
 
 
 def performance_score(avg_popularity: Column, avg_rating: Column, avg_votes: Column,

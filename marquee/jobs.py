@@ -23,9 +23,9 @@ from marquee.functions.scores import recommendation_score as recommendation_scor
 from marquee.functions.scores import round2
 from marquee.operators import aggregates, quality, snapshots
 from marquee.operators.genres import explode_genres as explode
-from marquee.plans import anomalies, health, marts, refresh, serving
+from marquee.plans import anomalies, health, marts, refresh, serving, similar
 from marquee.sources import bronze, feed, tables
-from marquee.schemas import SILVER_TABLE_COLUMNS
+from marquee.schemas import ARTWORK_FIELDS, SILVER_TABLE_COLUMNS
 from marquee.workspace import checkpointed, read_table, run_folder
 
 
@@ -234,6 +234,11 @@ def popularity_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.popularity_anomalies(_silver(spark, tables_dir))
 
 
+def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best titles to show beside every movie of the catalogue."""
+    return similar.similar_movies(_silver(spark, tables_dir), k)
+
+
 # --- Bronze rows to Silver -----------------------------------------------------
 
 def decode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,6 +318,25 @@ def append_batches(spark: SparkSession, tables_dir: str, silver_path: str, table
     return tables.register_silver(spark, table, silver_path).select(*SILVER_TABLE_COLUMNS)
 
 
+def append_runs_with_artwork(spark: SparkSession, tables_dir: str, silver_path: str, table: str) -> DataFrame:
+    """Appends the feed's runs with their artwork fields to a registered Silver table
+    that may lack these columns: the table gains them, its files stay as they are."""
+    bronze_path = f"{run_folder(spark, 'runs_with_artwork')}/bronze"
+    rows = refresh.feed_to_silver(spark, _pages(spark, tables_dir), bronze_path, _genres(spark, tables_dir), more_fields=ARTWORK_FIELDS)
+    tables.append_silver(rows.drop("run_id"), silver_path)
+    grown = tables.register_silver(spark, table, silver_path)
+    return grown.select(*SILVER_TABLE_COLUMNS, *[name for name, _ in ARTWORK_FIELDS])
+
+
+def rebuild_days(spark: SparkSession, tables_dir: str, table: str, from_date: str = "2026-03-01", to_date: str = "2026-03-31") -> DataFrame:
+    """Cleans the Bronze batches of a range of days again, after a change of rules or of
+    the dictionary, and puts the result in the place of those days in the Silver table.
+    A day that Bronze no longer holds keeps its rows."""
+    rebuilt = quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir))
+    tables.replace_days(spark, table, rebuilt.where(F.col("ingestion_date").between(from_date, to_date)))
+    return spark.table(table).select(*SILVER_TABLE_COLUMNS)
+
+
 def refresh_lake(spark: SparkSession, tables_dir: str, silver_path: str, gold_path: str, as_of=None) -> DataFrame:
     """Pending Bronze batches into the Silver history at ``silver_path``, then the marts
     republished (as of the newest snapshot of the grown history unless ``as_of`` is given)."""
@@ -328,6 +352,11 @@ def paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.paged_source(pages)
 
 
+def feed_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which keys the feed's movies hold, with which types, and when each was seen."""
+    return health.feed_schema_report(_pages(spark, tables_dir))
+
+
 def flatten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.flatten_pages(_pages(spark, tables_dir))
 

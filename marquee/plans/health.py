@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import config
-from marquee.functions.json_fields import typed_fields
+from marquee.functions.json_fields import json_type, typed_fields
 from marquee.operators.quality import passes_gate
-from marquee.schemas import BRONZE_FIELDS, PARTITION_COLUMNS, SILVER_COLUMNS
+from marquee.schemas import BRONZE_FIELDS, MOVIE_FIELDS, PARTITION_COLUMNS, SILVER_COLUMNS
 from marquee.sources.bronze import BAD, RECORD, bronze_files, classify_lines
+from marquee.sources.feed import page_items
 
 
 def silver_quality_report(silver: DataFrame) -> DataFrame:
@@ -67,3 +68,26 @@ def quarantine_report(lines: DataFrame, prefix: str = config.BRONZE_PREFIX, min_
         F.col("bad.line_no").cast("int").alias("bad_line_no"), F.col("bad.line").alias("bad_line"),
         *[F.when(~rejected, F.col(c)).alias(c) for c in ("records", "failed_gate", "duplicates")],
     )
+
+
+# How the feed writes values of each column type.
+_WRITTEN_AS = {"string": "string", "boolean": "boolean", "array<int>": "array"}
+
+
+def feed_schema_report(pages: DataFrame) -> DataFrame:
+    """Per key of the feed's movies and type of its values: how many movies, and since and until when.
+
+    A known field that a movie lacks counts as ``missing``, so each known field's
+    counts add up to all movies.  New keys have no expected type.
+    """
+    expected = {name: _WRITTEN_AS.get(kind.simpleString(), "number") for name, kind in MOVIE_FIELDS}
+    movies = page_items(pages).where(json_type(F.col("item")) == "object").select(
+        "fetched_at", F.try_variant_get("item", "$", "map<string,variant>").alias("members"))
+    present = F.transform(F.map_entries("members"), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+    absent = F.array_except(F.array(*[F.lit(name) for name in expected]), F.map_keys("members"))
+    missing = F.transform(absent, lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
+    seen = movies.select("fetched_at", F.inline(F.concat(present, missing)))
+    types = F.create_map(*[F.lit(text) for pair in expected.items() for text in pair])
+    return seen.groupBy("field", "json_type").agg(
+        F.count("*").alias("movies"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+    ).select("field", "json_type", F.try_element_at(types, F.col("field")).alias("expected_type"), "movies", "first_seen", "last_seen")

@@ -17,6 +17,13 @@ MOVIE_FIELDS = [
     ("overview", T.StringType()),
 ]
 
+# Further keys of a movie object that a history can take up later.
+ARTWORK_FIELDS = [
+    ("poster_path", T.StringType()),
+    ("backdrop_path", T.StringType()),
+    ("video", T.BooleanType()),
+]
+
 # A Bronze record: the movie fields plus the page it came from and the run stamp.
 BRONZE_FIELDS = MOVIE_FIELDS + [
     ("source_page", T.IntegerType()),

@@ -9,6 +9,7 @@ tolerant read drops only that line.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,6 +218,7 @@ def read_bronze_json(spark: SparkSession, path: str, schema: T.StructType = BRON
     )
 
 
-def run_bronze_schema() -> T.StructType:
+def run_bronze_schema(more_fields: Sequence = ()) -> T.StructType:
     """Bronze rows keyed by fetch run and place in the run."""
-    return T.StructType([T.StructField("run_id", T.LongType())] + list(BRONZE_BATCH_SCHEMA.fields[1:]))
+    more = [T.StructField(name, kind) for name, kind in more_fields]
+    return T.StructType([T.StructField("run_id", T.LongType())] + list(BRONZE_BATCH_SCHEMA.fields[1:]) + more)

@@ -7,6 +7,8 @@ nothing of it reaches Bronze.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -89,15 +91,19 @@ def stamp_ingestion(pages: DataFrame) -> DataFrame:
     )
 
 
-def bronze_snapshot(pages: DataFrame) -> DataFrame:
-    """Bronze rows of every usable run: typed fields, page, run stamp and date parts."""
+def bronze_snapshot(pages: DataFrame, more_fields: Sequence = ()) -> DataFrame:
+    """Bronze rows of every usable run: typed fields, page, run stamp and date parts.
+
+    ``more_fields`` names further keys of the movies to keep, with their types.
+    """
+    fields = [*MOVIE_FIELDS, *more_fields]
     items = run_items(pages).withColumns({
         "ingestion_timestamp": iso_utc_text(F.col("run_started_at")),
         "run_date": F.to_date("run_started_at"),
     })
-    typed = with_typed_fields(items, "item", MOVIE_FIELDS,
+    typed = with_typed_fields(items, "item", fields,
                               ["run_id", "position", "source_page", "ingestion_timestamp", "run_date"])
-    return typed.select("run_id", "position", *[n for n, _ in MOVIE_FIELDS], "source_page",
+    return typed.select("run_id", "position", *[n for n, _ in fields], "source_page",
                         "ingestion_timestamp", *date_parts(F.col("run_date")))
 
 

@@ -10,7 +10,7 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,13 +31,15 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 def append_silver(rows: DataFrame, path: str) -> int:
     """Append Silver rows under their date partitions; existing files are untouched.
 
+    Columns beyond those of Silver are written too.
     Returns the number of rows written, observed during the write itself.
     Rows are rebalanced by date before the write: each date's rows land in
     few files, and AQE splits a large date over several tasks.
     """
     written = Observation("silver_append")
+    more = [c for c in rows.columns if c not in SILVER_TABLE_COLUMNS]
     (
-        rows.select(*SILVER_TABLE_COLUMNS)
+        rows.select(*SILVER_COLUMNS, *more, *PARTITION_COLUMNS)
         .observe(written, F.count(F.lit(1)).alias("rows"))
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("append")
@@ -99,17 +101,18 @@ def partition_date(df: DataFrame):
 
 def _grouped_copies(silver: DataFrame) -> DataFrame:
     earliest = F.min_by(F.struct(*PARTITION_COLUMNS), partition_date(silver))
-    return silver.groupBy(*SILVER_COLUMNS).agg(earliest.alias("_p")).select(
-        *SILVER_COLUMNS, *[F.col(f"_p.{p}").alias(p) for p in PARTITION_COLUMNS]
+    data = [c for c in silver.columns if c not in PARTITION_COLUMNS]
+    return silver.groupBy(*data).agg(earliest.alias("_p")).select(
+        *data, *[F.col(f"_p.{p}").alias(p) for p in PARTITION_COLUMNS]
     )
 
 
 def without_replays(silver: DataFrame) -> DataFrame:
-    """One row per group of copies (equal in all 15 Silver columns, nulls and NaN
-    equal), kept in the earliest partition among them.
+    """One row per group of copies (equal in all columns but the partition's,
+    nulls and NaN equal), kept in the earliest partition among them.
 
     Copies share their movie and stamp, so a narrow count per (id, stamp) finds
-    the few rows that can have a copy; only those are grouped on all 15
+    the few rows that can have a copy; only those are grouped on all
     columns, and every other row passes through untouched.  When the candidate
     keys are small, the joins that split the table broadcast them and the full
     rows are never shuffled.
@@ -120,7 +123,7 @@ def without_replays(silver: DataFrame) -> DataFrame:
     match = F.col("id").eqNullSafe(F.col("_k_id")) & F.col("ingestion_timestamp").eqNullSafe(F.col("_k_ingestion_timestamp"))
     single = silver.join(repeated, match, "left_anti")
     candidates = silver.join(repeated, match, "left_semi")
-    return single.select(*SILVER_TABLE_COLUMNS).unionByName(_grouped_copies(candidates))
+    return single.unionByName(_grouped_copies(candidates))
 
 
 def _same_partition(a: DataFrame, b: DataFrame):
@@ -139,27 +142,30 @@ def changed_partitions(silver: DataFrame, repaired: DataFrame) -> DataFrame:
     )
 
 
-def repair_replays(spark: SparkSession, table: str) -> DataFrame:
-    """Remove replayed copies from a registered Silver table, rewriting only the
-    partitions that lose rows.  Returns those partitions."""
-    silver = spark.table(table)
-    repaired = without_replays(silver)
-    changed = checkpointed(changed_partitions(silver, repaired))
-    targets = changed.collect()  # one row per changed date partition
-    if not targets:
-        return changed
-    replacement = checkpointed(repaired.join(changed, _same_partition(repaired, changed), "left_semi"))
+def _partition_path(values=None):
+    """A partition's folders, from a row of its values or as a column that lets scans skip partitions."""
+    if values is not None:
+        return "/".join(f"{p}={NO_VALUE if values[p] is None else values[p]}" for p in PARTITION_COLUMNS)
+    return F.concat_ws("/", *[F.concat(F.lit(f"{p}="), F.coalesce(p, F.lit(NO_VALUE))) for p in PARTITION_COLUMNS])
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, touched: list[Row]) -> None:
+    """Make ``rows`` the whole content of the ``touched`` date partitions.
+
+    All rows must lie in those partitions; one that gets no row is emptied.  The rows
+    are materialised first, as they may come from the files that they replace.
+    """
+    replacement = checkpointed(rows)
+    filled = {_partition_path(r) for r in replacement.select(*PARTITION_COLUMNS).distinct().collect()}
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
-    for row in targets:
-        if row["rows_after"] == 0:
-            values = {p: NO_VALUE if row[p] is None else row[p] for p in PARTITION_COLUMNS}
-            spec = ", ".join(f"{p}='{v}'" for p, v in values.items())
+    for row in touched:
+        if _partition_path(row) not in filled:
+            spec = ", ".join(f"{p}='{NO_VALUE if row[p] is None else row[p]}'" for p in PARTITION_COLUMNS)
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
-            # The partition's rows are all copies kept elsewhere: replace its files with none.
-            spark.createDataFrame([], silver.select(*SILVER_TABLE_COLUMNS).schema).write.mode("overwrite").parquet(
-                f"{location}/" + "/".join(f"{p}={v}" for p, v in values.items()))
+            nothing = spark.createDataFrame([], replacement.drop(*PARTITION_COLUMNS).schema)
+            nothing.write.mode("overwrite").parquet(f"{location}/{_partition_path(row)}")
     (
-        replacement.select(*SILVER_TABLE_COLUMNS)
+        replacement.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -167,9 +173,37 @@ def repair_replays(spark: SparkSession, table: str) -> DataFrame:
     )
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
+
+
+def repair_replays(spark: SparkSession, table: str) -> DataFrame:
+    """Remove replayed copies from a registered Silver table, rewriting only the
+    partitions that lose rows.  Returns those partitions."""
+    silver = spark.table(table)
+    repaired = without_replays(silver)
+    changed = checkpointed(changed_partitions(silver, repaired))
+    targets = changed.collect()  # one row per changed date partition
+    if targets:
+        replace_partitions(spark, table, repaired.join(changed, _same_partition(repaired, changed), "left_semi"), targets)
     return changed
 
 
+def replace_days(spark: SparkSession, table: str, rebuilt: DataFrame) -> None:
+    """Put ``rebuilt`` in the place of all rows of its ingestion dates.
+
+    Old rows go by their ingestion date, so one that was written late, under another
+    partition, is replaced too.  Only partitions that lose or gain rows are rewritten;
+    other rows in them stay as they are.
+    """
+    rebuilt = checkpointed(rebuilt)
+    silver = spark.table(table)
+    days = [r[0] for r in rebuilt.select("ingestion_date").where("ingestion_date is not null").distinct().collect()]
+    replaced = F.coalesce(F.col("ingestion_date").isin(days), F.lit(False))
+    touched = silver.where(replaced).select(*PARTITION_COLUMNS).union(rebuilt.select(*PARTITION_COLUMNS)).distinct().collect()
+    if touched:
+        staying = silver.where(_partition_path().isin([_partition_path(r) for r in touched]) & ~replaced)
+        replace_partitions(spark, table, staying.unionByName(rebuilt, allowMissingColumns=True), touched)
+
+
 # Version folders that this process has published; only these are ever removed.
 _published: dict[str, str] = {}
 

@@ -74,3 +74,30 @@ def test_silver_from_files_keeps_first_passing_line(spark, tables):
     got = {(r["source_file"], r["id"]): (r["title"], r["popularity"], r["overview"]) for r in jobs.silver_from_files(spark, tables).collect()}
     assert got.keys() == want.keys()
     assert all(same(list(got[k]), list(want[k])) for k in want)
+
+
+JSON_TYPES = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+
+
+def test_feed_schema_report_counts_every_key(spark, tables):
+    pages = pd.read_parquet(os.path.join(tables, "feed_pages.parquet"))
+    want = {}
+    for row in pages[pages.status == 200].itertuples(index=False):
+        try:
+            body = json.loads(row.body)
+        except ValueError:
+            continue
+        results = body.get("results") if isinstance(body, dict) else None
+        for movie in results if isinstance(results, list) else []:
+            if not isinstance(movie, dict):
+                continue
+            kinds = {name: "missing" for name, _ in brute.BRONZE_KINDS[:11]} | {k: JSON_TYPES[type(v)] for k, v in movie.items()}
+            for key in kinds.items():
+                n, first, last = want.get(key, (0, row.fetched_at, row.fetched_at))
+                want[key] = (n + 1, min(first, row.fetched_at), max(last, row.fetched_at))
+    report = jobs.feed_schema_report(spark, tables).collect()
+    assert {(r["field"], r["json_type"]): (r["movies"], r["first_seen"], r["last_seen"]) for r in report} == want
+    expected = {r["field"]: r["expected_type"] for r in report}
+    assert (expected["id"], expected["genre_ids"], expected["adult"], expected["title"]) == ("number", "array", "boolean", "string")
+    known = {name for name, _ in brute.BRONZE_KINDS[:11]}
+    assert all((kind is None) == (name not in known) for name, kind in expected.items())

@@ -99,3 +99,51 @@ def test_preview_shows_a_few_whole_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     shown = jobs.preview_rows(spark, folder)
     assert 0 < shown.count() <= 10
+
+
+def test_rebuilt_days_replace_late_rows_and_leave_other_files(spark):
+    path = run_folder(spark, "test-days")
+    first, second = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
+    rows = [dict(id=1, ingestion_date=first), dict(id=1, ingestion_date=first, day="04"),            # the second was written late
+            dict(id=2, ingestion_date=second, day="02"), dict(id=3, ingestion_date=None, day="04"),
+            dict(id=4, ingestion_date=first, day="05"),                                            # alone in its partition
+            dict(id=5, ingestion_date=None, year=None, month=None, day=None)]
+    tables.append_silver(silver_rows(spark, rows), path)
+    tables.register_silver(spark, "test_days", path)
+    untouched = glob.glob(f"{path.removeprefix('file:')}/year=2026/month=05/day=02/*.parquet")
+    rebuilt = silver_rows(spark, [dict(id=7, ingestion_date=first), dict(id=8, ingestion_date=first)])
+    for _ in range(2):
+        tables.replace_days(spark, "test_days", rebuilt)
+        left = sorted((r["id"], r["day"]) for r in spark.table("test_days").collect())
+        assert left == [(2, "02"), (3, "04"), (5, None), (7, "01"), (8, "01")]
+    assert glob.glob(f"{path.removeprefix('file:')}/year=2026/month=05/day=02/*.parquet") == untouched != []
+    tables.replace_days(spark, "test_days", rebuilt.limit(0))
+    assert spark.table("test_days").count() == 5
+
+
+def test_rebuilding_a_month_keeps_other_days(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    path = run_folder(spark, "test-month")
+    history = spark.read.parquet(f"{folder}/silver_snapshots.parquet")
+    tables.append_silver(history, path)
+    tables.register_silver(spark, "test_month", path)
+    got = jobs.rebuild_days(spark, folder, "test_month")
+    rebuilt = jobs.silver_movies(spark, folder).where("ingestion_date between '2026-03-01' and '2026-03-31'")
+    days = [r[0] for r in rebuilt.select("ingestion_date").distinct().collect()]
+    want = history.where(F.col("ingestion_date").isNull() | ~F.col("ingestion_date").isin(days)).select(*got.columns).unionAll(rebuilt.select(*got.columns))
+    assert got.count() == want.count() and days
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_new_fields_join_a_registered_history(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    path = run_folder(spark, "test-artwork")
+    history = spark.read.parquet(f"{folder}/silver_snapshots.parquet")
+    tables.append_silver(history, path)
+    tables.register_silver(spark, "test_artwork", path)
+    got = jobs.append_runs_with_artwork(spark, folder, path, "test_artwork")
+    assert got.columns[-3:] == ["poster_path", "backdrop_path", "video"]
+    before = got.columns[:-3]
+    want = history.select(*before).unionAll(jobs.feed_to_silver(spark, folder).select(*before))
+    assert got.select(*before).exceptAll(want).isEmpty() and want.exceptAll(got.select(*before)).isEmpty()
+    assert not got.where("video is not null and poster_path is not null").isEmpty()
