@@ -18,29 +18,6 @@ def round2(x: Column) -> Column:
     return F.round(x * 100.0, 0) / 100.0
 
 
-def round2_exact(x: Column) -> Column:
-    """``round2`` of the decimal value the double stands for (1.005 gives 1.01),
-    matching ``rounded_mean``; non-finite or huge values round as doubles."""
-    as_double = x.cast("double")
-    usual = ~F.isnan(as_double) & (F.abs(as_double) < 1e20)
-    return F.when(usual, F.round(x.try_cast("decimal(38,12)"), 2).cast("double")).otherwise(round2(x))
-
-
-def rounded_mean(values: Column) -> Column:
-    """Aggregate: ``round2`` of the mean of the non-null values.
-
-    The sum is exact (decimal), so a mean that lies exactly on a half cent
-    rounds away from zero whatever order the rows were added in.  A group
-    holding NaN, an infinity or a value too large for the decimal falls back
-    to the floating-point mean.
-    """
-    as_double = values.cast("double")
-    unusual = F.count(F.when(F.isnan(as_double) | (F.abs(as_double) >= 1e20), 1))
-    count = F.count(values)
-    exact = F.round(F.sum(values.try_cast("decimal(38,12)")) / count, 2).cast("double")
-    return F.when(unusual > 0, round2(F.avg(values))).when(count > 0, exact)
-
-
 def audience_score(vote_average: Column) -> Column:
     """The 0-10 rating as a 0-100 integer, truncated; null, NaN and values too large
     for an integer (infinities among them) give 0."""

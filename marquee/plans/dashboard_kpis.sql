@@ -16,13 +16,13 @@ exploded AS (
 perf AS (
     SELECT genre, count(DISTINCT id) AS movie_count, avg(popularity) AS a, max(popularity) AS mx,
            avg(vote_average) AS r, avg(vote_count) AS v,
-           CASE WHEN count(*) FILTER (WHERE isnan(CAST(popularity AS DOUBLE)) OR abs(CAST(popularity AS DOUBLE)) >= 1e20) > 0 THEN round(avg(popularity) * 100) / 100 + 0.0 WHEN count(popularity) = 0 THEN NULL ELSE CAST(sign(sum(TRY_CAST(popularity AS DECIMAL(38,12)))) * ((2 * abs(CAST(sum(TRY_CAST(popularity AS DECIMAL(38,12))) * 100000000000000 AS HUGEINT)) + CAST(count(popularity) AS HUGEINT) * 1000000000000) // (2 * CAST(count(popularity) AS HUGEINT) * 1000000000000)) AS DOUBLE) / 100 + 0.0 END AS ea,
-           CASE WHEN count(*) FILTER (WHERE isnan(CAST(vote_average AS DOUBLE)) OR abs(CAST(vote_average AS DOUBLE)) >= 1e20) > 0 THEN round(avg(vote_average) * 100) / 100 + 0.0 WHEN count(vote_average) = 0 THEN NULL ELSE CAST(sign(sum(TRY_CAST(vote_average AS DECIMAL(38,12)))) * ((2 * abs(CAST(sum(TRY_CAST(vote_average AS DECIMAL(38,12))) * 100000000000000 AS HUGEINT)) + CAST(count(vote_average) AS HUGEINT) * 1000000000000) // (2 * CAST(count(vote_average) AS HUGEINT) * 1000000000000)) AS DOUBLE) / 100 + 0.0 END AS er,
-           CASE WHEN count(*) FILTER (WHERE isnan(CAST(vote_count AS DOUBLE)) OR abs(CAST(vote_count AS DOUBLE)) >= 1e20) > 0 THEN round(avg(vote_count) * 100) / 100 + 0.0 WHEN count(vote_count) = 0 THEN NULL ELSE CAST(sign(sum(TRY_CAST(vote_count AS DECIMAL(38,12)))) * ((2 * abs(CAST(sum(TRY_CAST(vote_count AS DECIMAL(38,12))) * 100000000000000 AS HUGEINT)) + CAST(count(vote_count) AS HUGEINT) * 1000000000000) // (2 * CAST(count(vote_count) AS HUGEINT) * 1000000000000)) AS DOUBLE) / 100 + 0.0 END AS ev
+           round(avg(popularity) * 100) / 100 + 0.0 AS ea,
+           round(avg(vote_average) * 100) / 100 + 0.0 AS er,
+           round(avg(vote_count) * 100) / 100 + 0.0 AS ev
     FROM exploded GROUP BY genre
 ),
 mart AS (
-    SELECT genre, movie_count, ea AS avg_popularity, CASE WHEN isnan(mx) OR abs(mx) >= 1e20 THEN round(mx * 100) / 100 ELSE CAST(round(TRY_CAST(mx AS DECIMAL(38,12)), 2) AS DOUBLE) END + 0.0 AS max_popularity,
+    SELECT genre, movie_count, ea AS avg_popularity, round(mx * 100) / 100 + 0.0 AS max_popularity,
            er AS avg_rating, ev AS avg_votes,
            round((a * 0.4 + r * 10 * 0.4 + v / 100 * 0.2) * 100) / 100 + 0.0 AS performance_score
     FROM perf

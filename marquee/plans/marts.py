@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marquee import config
-from marquee.functions.scores import performance_score, recommendation_score, round2, round2_exact, rounded_mean
+from marquee.functions.scores import performance_score, recommendation_score, round2
 from marquee.operators.aggregates import first_last_by_day, genre_daily_mean, global_means, movie_count
 from marquee.operators.genres import explode_genres
 from marquee.operators.snapshots import TIE_BREAK, latest_per_key, resolve_as_of, windowed
@@ -54,10 +54,10 @@ def genre_performance_from_latest(latest: DataFrame) -> DataFrame:
     exploded = exploded_latest(latest, mark_first=True)
     return exploded.groupBy("genre").agg(
         movie_count(exploded),
-        rounded_mean(F.col("popularity")).alias("avg_popularity"),
-        round2_exact(F.max("popularity")).alias("max_popularity"),
-        rounded_mean(F.col("vote_average")).alias("avg_rating"),
-        rounded_mean(F.col("vote_count")).alias("avg_votes"),
+        round2(F.avg("popularity")).alias("avg_popularity"),
+        round2(F.max("popularity")).alias("max_popularity"),
+        round2(F.avg("vote_average")).alias("avg_rating"),
+        round2(F.avg("vote_count")).alias("avg_votes"),
         performance_score(F.avg("popularity"), F.avg("vote_average"), F.avg("vote_count")).alias("performance_score"),
     ).select(*GENRE_PERFORMANCE_COLUMNS)
 

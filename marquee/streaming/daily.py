@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import config
-from marquee.functions.scores import rounded_mean
+from marquee.functions.scores import round2
 from marquee.operators.genres import explode_genres
 from marquee.streaming.upsert import upsert_partitions
 
@@ -21,7 +21,7 @@ def genre_day_means(silver_stream: DataFrame, min_votes: int = config.MIN_VOTES)
         (F.col("vote_count") >= min_votes) & F.col("ingestion_timestamp").isNotNull()
     ).select("genres", "popularity", F.to_date("ingestion_timestamp").alias("day"))
     return explode_genres(rows).groupBy("genre", "day").agg(
-        F.count(F.lit(1)).alias("snapshots"), rounded_mean(F.col("popularity")).alias("avg_popularity")
+        F.count(F.lit(1)).alias("snapshots"), round2(F.avg("popularity")).alias("avg_popularity")
     )
 
 
