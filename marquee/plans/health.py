@@ -8,33 +8,36 @@ from pyspark.sql import functions as F
 from marquee import config
 from marquee.functions.json_fields import json_type, typed_fields
 from marquee.operators.quality import passes_gate
-from marquee.schemas import BRONZE_FIELDS, MOVIE_FIELDS, PARTITION_COLUMNS, SILVER_COLUMNS
+from marquee.schemas import BRONZE_FIELDS, MOVIE_FIELDS, PARTITION_COLUMNS
 from marquee.sources.bronze import BAD, RECORD, bronze_files, classify_lines
 from marquee.sources.feed import page_items
+from marquee.sources.tables import partition_date, possible_copies, same_partition
 
 
 def silver_quality_report(silver: DataFrame) -> DataFrame:
     """Per partition: rows, exact copies, missing metrics and stamps, unparsed
     release dates and how many days after the snapshot the partition was written.
 
-    Copies are counted by grouping on all 15 Silver columns within the
-    partition (one shuffle of the rows, partially aggregated); the per-partition
-    totals are then a small second aggregate.
+    Only rows that can have a copy are compared whole.
     """
-    groups = silver.groupBy(*PARTITION_COLUMNS, *SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    part_day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-
-    def rows_where(cond):
-        return F.sum(F.when(cond, F.col("_n")).otherwise(0)).cast("long")
-
-    return groups.groupBy(*PARTITION_COLUMNS).agg(
-        F.sum("_n").cast("long").alias("row_count"),
-        F.sum(F.col("_n") - 1).cast("long").alias("copies"),
-        rows_where(F.col("popularity").isNull()).alias("null_popularity"),
-        rows_where(F.col("vote_average").isNull()).alias("null_rating"),
-        rows_where(F.col("ingestion_timestamp").isNull()).alias("null_stamp"),
-        rows_where(F.col("release_date").isNull()).alias("unparsed_release_date"),
-        F.max(F.datediff(part_day, F.col("ingestion_date"))).alias("max_days_late"),
+    _, candidates = possible_copies(silver)
+    groups = candidates.groupBy(*silver.columns).agg((F.count("*") - 1).alias("copies"))
+    copies = groups.groupBy(*PARTITION_COLUMNS).agg(F.sum("copies").alias("copies"))
+
+    def rows_without(column):
+        return F.count(F.when(F.col(column).isNull(), 1))
+
+    totals = silver.groupBy(*PARTITION_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        rows_without("popularity").alias("null_popularity"),
+        rows_without("vote_average").alias("null_rating"),
+        rows_without("ingestion_timestamp").alias("null_stamp"),
+        rows_without("release_date").alias("unparsed_release_date"),
+        F.max(F.datediff(partition_date(silver), F.col("ingestion_date"))).alias("max_days_late"),
+    )
+    return totals.join(copies, same_partition(totals, copies), "left").select(
+        *[totals[p] for p in PARTITION_COLUMNS], "row_count", F.coalesce("copies", F.lit(0)).alias("copies"),
+        "null_popularity", "null_rating", "null_stamp", "unparsed_release_date", "max_days_late",
     )
 
 

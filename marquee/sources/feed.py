@@ -53,7 +53,7 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
     return page_items(pages).select(
-        "fetch_id", "run_id", "source_page", F.col("position").cast("int"), as_integer(F.try_variant_get(F.col("item"), "$.id", "variant")).alias("id")
+        "fetch_id", "run_id", "source_page", F.col("position").cast("int"), _movie_id(F.col("item")).alias("id")
     )
 
 
@@ -63,10 +63,18 @@ def project_source_fields(pages: DataFrame) -> DataFrame:
     return with_typed_fields(items, "item", MOVIE_FIELDS, ["fetch_id", "position"])
 
 
-def run_items(pages: DataFrame) -> DataFrame:
+def _movie_id(item) -> F.Column:
+    return as_integer(F.try_variant_get(item, "$.id", "variant"))
+
+
+def run_items(pages: DataFrame, part=lambda item: item) -> DataFrame:
     """Movies of usable runs with their 0-based place in the run (pages ascending,
-    then array order) and the run's stamp (its earliest fetch)."""
-    parsed = pages.select("run_id", "page", "status", "fetched_at", _results(F.col("body")).alias("results"))
+    then array order) and the run's stamp (its earliest fetch).
+
+    ``part`` takes what is needed of a movie, so the rest of it is not shuffled.
+    """
+    results = F.transform(_results(F.col("body")), part)
+    parsed = pages.select("run_id", "page", "status", "fetched_at", results.alias("results"))
     run = Window.partitionBy("run_id")
     before = run.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     staged = parsed.withColumns(
@@ -84,9 +92,8 @@ def run_items(pages: DataFrame) -> DataFrame:
 
 def stamp_ingestion(pages: DataFrame) -> DataFrame:
     """Each movie of a usable run with its page and the run's single stamp text."""
-    items = run_items(pages)
-    return items.select(
-        "run_id", "position", as_integer(F.try_variant_get(F.col("item"), "$.id", "variant")).alias("id"),
+    return run_items(pages, _movie_id).select(
+        "run_id", "position", F.col("item").alias("id"),
         "source_page", iso_utc_text(F.col("run_started_at")).alias("ingestion_timestamp"),
     )
 

@@ -107,26 +107,27 @@ def _grouped_copies(silver: DataFrame) -> DataFrame:
     )
 
 
-def without_replays(silver: DataFrame) -> DataFrame:
-    """One row per group of copies (equal in all columns but the partition's,
-    nulls and NaN equal), kept in the earliest partition among them.
+def possible_copies(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows split in two: those whose movie and stamp occur once, and the others.
 
-    Copies share their movie and stamp, so a narrow count per (id, stamp) finds
-    the few rows that can have a copy; only those are grouped on all
-    columns, and every other row passes through untouched.  When the candidate
-    keys are small, the joins that split the table broadcast them and the full
-    rows are never shuffled.
+    Copies share both, so only the others can hold any.  A narrow count finds them;
+    while their keys are few, the joins broadcast these and no whole row is shuffled.
     """
     keys = ["id", "ingestion_timestamp"]
     repeated = checkpointed(silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys]))
     match = F.col("id").eqNullSafe(F.col("_k_id")) & F.col("ingestion_timestamp").eqNullSafe(F.col("_k_ingestion_timestamp"))
-    single = silver.join(repeated, match, "left_anti")
-    candidates = silver.join(repeated, match, "left_semi")
+    return silver.join(repeated, match, "left_anti"), silver.join(repeated, match, "left_semi")
+
+
+def without_replays(silver: DataFrame) -> DataFrame:
+    """One row per group of copies (equal in all columns but the partition's,
+    nulls and NaN equal), kept in the earliest partition among them."""
+    single, candidates = possible_copies(silver)
     return single.unionByName(_grouped_copies(candidates))
 
 
-def _same_partition(a: DataFrame, b: DataFrame):
+def same_partition(a: DataFrame, b: DataFrame):
     """Equal partition values; rows without a date share a partition too."""
     return reduce(and_, [a[p].eqNullSafe(b[p]) for p in PARTITION_COLUMNS])
 
@@ -136,7 +137,7 @@ def changed_partitions(silver: DataFrame, repaired: DataFrame) -> DataFrame:
     before = partition_row_counts(silver).withColumnRenamed("row_count", "before")
     after = partition_row_counts(repaired).withColumnRenamed("row_count", "after")
     return (
-        before.join(after, _same_partition(before, after), "left")
+        before.join(after, same_partition(before, after), "left")
         .where(F.coalesce("after", F.lit(0)) < F.col("before"))
         .select(*[before[p] for p in PARTITION_COLUMNS], F.coalesce("after", F.lit(0)).alias("rows_after"))
     )
@@ -183,7 +184,7 @@ def repair_replays(spark: SparkSession, table: str) -> DataFrame:
     changed = checkpointed(changed_partitions(silver, repaired))
     targets = changed.collect()  # one row per changed date partition
     if targets:
-        replace_partitions(spark, table, repaired.join(changed, _same_partition(repaired, changed), "left_semi"), targets)
+        replace_partitions(spark, table, repaired.join(changed, same_partition(repaired, changed), "left_semi"), targets)
     return changed
 
 

@@ -101,7 +101,8 @@ def test_catalog_keeps_newest(spark):
     batch = snapshots(spark, [(1, "Action", 2.0, 500, new), (2, "Drama", 1.0, 500, old), (3, "Drama", 1.0, 500, None)])
     catalog.merge_into_catalog(batch, path, buckets=4)
     catalog.merge_into_catalog(batch, path, buckets=4)  # replay
-    catalog.merge_into_catalog(snapshots(spark, [(1, "Comedy", 9.0, 500, old), (2, "War", 3.0, 500, new)]), path, buckets=4)
+    catalog.merge_into_catalog(snapshots(spark, [(1, "Comedy", 9.0, 500, old), (2, "War", 3.0, 500, new)]), path, buckets=8)
+    # A catalog keeps the buckets it was created with.
     got = {r["id"]: (r["genres"], r["popularity"]) for r in catalog.read_catalog(spark, path).collect()}
     assert got == {1: ("Action", 2.0), 2: ("War", 3.0)}
 
