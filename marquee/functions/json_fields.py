@@ -29,6 +29,9 @@ _NON_FINITE = (
 )
 _MARK = "\u0000"
 
+# An object, one more plain value and the end of an array around them.
+_CLOSES_ARRAY = r"\}\s*,[^,\[\]{}]*\]"
+
 
 def strip_line(line: Column) -> Column:
     """The line without surrounding white space and one trailing comma.
@@ -41,9 +44,9 @@ def strip_line(line: Column) -> Column:
 def _strict(text: Column) -> Column:
     """Parse ``text`` as a variant when it is exactly one JSON object, else null.
 
-    ``[text, 0]`` must hold exactly the object and the 0, and ``{"m": text}``
-    must parse: text after the object either adds elements, breaks one of
-    the two forms, or closes a bracket the other form does not have.
+    ``[text, 0]`` must hold exactly the object and the 0.  A text that itself could
+    supply the second element and close the array must also parse as ``{"m": text}``,
+    where that bracket is an error; few texts need this second look.
     """
     as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit(", 0]")))
     as_member = F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}")))
@@ -53,7 +56,7 @@ def _strict(text: Column) -> Column:
         (F.array_size(items) == 2)
         & (F.try_variant_get(as_element, "$[1]", "int") == 0)
         & F.schema_of_variant(first).startswith("OBJECT")
-        & as_member.isNotNull()
+        & (~text.rlike(_CLOSES_ARRAY) | as_member.isNotNull())
     )
     return F.when(one_object, first)
 
