@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Characters Python's str.strip() removes: Unicode white space plus the
-# ASCII information separators.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Unicode white space and the ASCII information separators; none lies above U+3000.
+_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # Text up to the next bare non-finite number, stepping over strings whole, and that token.
 _NON_FINITE = (
@@ -38,7 +37,8 @@ def strip_line(line: Column) -> Column:
 
     A line that holds only a comma keeps it: it is not blank, and not an object.
     """
-    return F.regexp_replace(F.regexp_replace(line, _EDGE_SPACE, ""), r"(?s)(?<=.),\z", "")
+    bare = F.btrim(line, F.lit(_SPACE))
+    return F.when(bare.endswith(",") & (bare != ","), F.left(bare, F.length(bare) - 1)).otherwise(bare)
 
 
 def _strict(text: Column) -> Column:
@@ -68,7 +68,7 @@ def parse_object(text: Column) -> Column:
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.regexp_replace(text, _NON_FINITE, '$1"\\\\u0000$2"')
-    return F.coalesce(_strict(text), F.when(marked != text, _strict(marked)))
+    return F.coalesce(_strict(text), F.when(text.contains("NaN") | text.contains("Infinity"), _strict(marked)))
 
 
 def _kind(value: Column) -> Column:

@@ -88,8 +88,7 @@ def silver_movies(bronze: DataFrame, genre_names: DataFrame | None = None, min_v
     Returns the 15 Silver columns, ``year``/``month``/``day`` of the ingestion
     date and any ``keep`` columns (such as the batch id).
     """
-    typed = typed_bronze(bronze, genre_names)
-    kept = dedup_keep_first(typed, min_votes, batch_col, order_col)
+    kept = typed_bronze(dedup_keep_first(bronze, min_votes, batch_col, order_col), genre_names)
     return kept.select(*keep, *SILVER_COLUMNS, *date_parts(F.col("ingestion_date")))
 
 
