@@ -84,22 +84,39 @@ def _block_sets(blocks: int, most_bits: int) -> list[int]:
     return [sum(chosen) for chosen in itertools.combinations(block, blocks - most_bits)]
 
 
+def blocks_for(prints: int, most_bits: int = MOST_BITS) -> int:
+    """The fewest blocks whose shared bits can tell all fingerprints apart, up to 32 bits.
+
+    Each fingerprint then meets about one unrelated one for each choice of blocks.
+    """
+    blocks = most_bits + 2
+    while BITS * (blocks - most_bits) // blocks < min(prints.bit_length(), BITS // 2):
+        blocks += 1
+    return blocks
+
+
 def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, blocks: int | None = None) -> DataFrame:
-    """All pairs (a, b) of distinct fingerprints at ``most_bits`` or fewer differing bits.
+    """All pairs (a, b) of distinct fingerprints at ``most_bits`` or fewer differing bits, each once.
 
     ``most_bits`` changes touch at most so many of the ``blocks`` blocks, so a close
     pair shares all others.  Only fingerprints that share a choice of blocks meet;
     the pivot distances discard most of those, and the rest are compared bit by bit.
+    Any number of blocks finds all pairs; more of them mean more copies of each
+    fingerprint and fewer unrelated ones that meet.
     """
-    blocks = blocks or most_bits + 2
+    blocks = blocks or blocks_for(prints.count(), most_bits)
     table = prints.select("print", _pivot_table(F.col("print")).alias("pivots"))
-    masks = F.array(*[_signed(m) for m in _block_sets(blocks, most_bits)])
+    sets = [_signed(m) for m in _block_sets(blocks, most_bits)]
+    masks = F.array(*sets)
     keyed = table.select("print", "pivots", F.posexplode(masks).alias("choice", "mask"))
     keyed = keyed.select("print", "pivots", "choice", F.col("mask").bitwiseAND(F.col("print")).alias("shared"))
     a, b = keyed.alias("a"), keyed.alias("b")
     meet = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.shared") == F.col("b.shared")) & (F.col("a.print") < F.col("b.print"))
     near = (_most_apart(F.col("a.pivots"), F.col("b.pivots")) <= most_bits) & (_distance(F.col("a.print"), F.col("b.print")) <= most_bits)
-    return a.join(b, meet & near).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
+    # A pair can share several choices; it counts where it shares the first of them.
+    differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
+    first = F.coalesce(*[F.when(differing.bitwiseAND(m) == 0, F.lit(i)) for i, m in enumerate(sets)])
+    return a.join(b, meet & near & (F.col("a.choice") == first)).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,

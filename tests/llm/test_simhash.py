@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from marquee.llm.components import components
-from marquee.llm.simhash import close_pairs, fingerprint, near_duplicates, without_near_copies
+from marquee.llm.simhash import blocks_for, close_pairs, fingerprint, near_duplicates, without_near_copies
 
 from tests.llm.rows import ODD, clashing, corpus, odd_corpus, prose
 
@@ -45,8 +45,15 @@ def test_close_pairs_are_all_found(spark):
     signed = np.array(sorted(prints), np.uint64).view(np.int64).tolist()
     unsigned = lambda n: n % (1 << 64)
     want = {(min(a, b), max(a, b)) for i, a in enumerate(signed) for b in signed[:i] if (unsigned(a) ^ unsigned(b)).bit_count() <= 4}
-    pairs = close_pairs(spark.createDataFrame([(p,) for p in signed], "print long"))
-    assert {(r.a, r.b) for r in pairs.collect()} == want and len(want) > 500
+    for blocks in (None, 5, 8):
+        pairs = [(r.a, r.b) for r in close_pairs(spark.createDataFrame([(p,) for p in signed], "print long"), blocks=blocks).collect()]
+        assert set(pairs) == want and len(pairs) == len(want) > 500
+
+
+def test_more_fingerprints_share_more_bits():
+    shared = lambda n: 64 * (blocks_for(n) - 4) // blocks_for(n)
+    assert blocks_for(0) == 6
+    assert all(shared(10**k) >= min(32, (10**k).bit_length()) for k in range(13))
 
 
 def test_components_match_union_find(spark):
