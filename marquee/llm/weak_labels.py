@@ -1,8 +1,8 @@
 """A quality classifier trained without hand labels.
 
-Heuristic labellers vote good, bad or nothing.  Expectation-maximisation estimates
-how often each is right from how they agree, and the resulting posterior labels
-train a linear scorer on hashed words and word shapes.
+Heuristic labellers vote good, bad or nothing.  Expectation-maximisation finds from
+how they agree which kinds of bad text there are and how each labeller votes on them,
+and the resulting posterior labels train a linear scorer on hashed words and word shapes.
 """
 
 from __future__ import annotations
@@ -15,20 +15,21 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.quality import STOP_WORDS
+from marquee.llm.quality import STOP_WORDS, repeated_words
 from marquee.llm.text import let, staged, whole_text, words
 
 FEATURES = 1 << 12
 TRAINING_ROWS = 20_000
 ROUNDS = 50
-LABELLERS = ("symbols", "capitals", "echoes", "stop_words", "length")
+LABELLERS = ("symbols", "capitals", "echoes", "stop_words", "length", "variety", "lines", "passages")
 
 
 def votes(text: Column) -> Column:
     """One character per labeller: + good, - bad, 0 no opinion."""
     n = lambda t: F.greatest(F.size(t["w"]), F.lit(1))
     only = lambda kept: F.length(F.regexp_replace(text, f"[^{kept}]+", "")) / F.greatest(F.length(text), F.lit(1))
-    measured = F.struct(words(text).alias("w"), only("#*$%&|<>!").alias("symbols"), only("A-Z").alias("capitals"))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
+    measured = F.struct(words(text).alias("w"), lines.alias("l"), only("#*$%&|<>!").alias("symbols"), only("A-Z").alias("capitals"))
 
     def shares(t):
         echoes = F.filter(t["w"], lambda w, i: F.coalesce(F.get(t["w"], i - 1) == w, F.lit(False)))
@@ -36,13 +37,19 @@ def votes(text: Column) -> Column:
         return F.struct(
             t["symbols"].alias("symbols"), t["capitals"].alias("capitals"), (F.size(echoes) / n(t)).alias("echoes"),
             (F.size(stops) / n(t)).alias("stops"), F.size(t["w"]).alias("words"),
+            # Distinct words grow about with the root of a text's length, so long texts are not taken for repetitive ones.
+            F.when(F.size(t["w"]) >= 10, F.size(F.array_distinct(t["w"])) / F.sqrt(n(t))).alias("variety"),
+            F.when(F.size(t["l"]) >= 5, 1 - F.size(F.array_distinct(t["l"])) / F.size(t["l"])).alias("lines"),
+            F.when(F.size(t["w"]) >= 10, repeated_words(t["w"]) / n(t)).alias("passages"),
         )
 
     def voted(t):
         vote = lambda good, bad: F.when(bad, "-").when(good, "+").otherwise("0")
         return F.concat(
             vote(t["symbols"] < 0.01, t["symbols"] > 0.06), vote(t["capitals"] < 0.2, t["capitals"] > 0.5), vote(t["echoes"] < 0.05, t["echoes"] > 0.3),
-            vote(t["stops"] > 0.03, t["stops"] < 0.01), vote(t["words"] >= 20, t["words"] < 5),
+            # A few words are too little to miss stop words in.
+            vote(t["stops"] > 0.03, (t["stops"] < 0.01) & (t["words"] >= 20)), vote(t["words"] >= 20, t["words"] < 5),
+            vote(t["variety"] > 3, t["variety"] < 2), vote(t["lines"] < 0.15, t["lines"] > 0.3), vote(t["passages"] < 0.1, t["passages"] > 0.3),
         )
 
     return let(let(measured, shares), voted)
@@ -52,24 +59,27 @@ def posteriors(patterns: dict[str, int], rounds: int = ROUNDS) -> dict[str, floa
     """Probability that a text with these votes is good.
 
     ``patterns`` counts all texts by their votes, so the work does not grow with the
-    corpus.  Starts from labellers that are right four times in five.
+    corpus.  A text is good or of one of several bad kinds, each first seen by one
+    labeller: a text full of symbols need not repeat itself, so labellers that find
+    nothing wrong do not outvote the one that does.
     """
     total = sum(patterns.values())
     if not total:
         return {}
     size = len(next(iter(patterns)))
-    good, chance = 0.7, [{True: {"+": 0.8, "-": 0.2}, False: {"+": 0.2, "-": 0.8}} for _ in range(size)]
-    found: dict[str, float] = {}
+    # How common each kind is (good first), and how often each labeller votes bad on it.
+    shares = [0.7, *[0.3 / size] * size]
+    bad = [[0.2] * size, *([0.8 if i == k else 0.3 for i in range(size)] for k in range(size))]
+    found: dict[str, list[float]] = {}
     for _ in range(rounds):
         for p in patterns:
-            odds = math.log(good / (1 - good)) + sum(math.log(chance[i][True][v] / chance[i][False][v]) for i, v in enumerate(p) if v != "0")
-            found[p] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
-        good = min(0.99, max(0.01, sum(n * found[p] for p, n in patterns.items()) / total))
-        for i in range(size):
-            for is_good in (True, False):
-                weight = {v: 1.0 + sum(n * (found[p] if is_good else 1 - found[p]) for p, n in patterns.items() if p[i] == v) for v in "+-"}
-                chance[i][is_good] = {v: weight[v] / sum(weight.values()) for v in "+-"}
-    return found
+            fits = [share * math.prod(b if v == "-" else 1 - b for b, v in zip(row, p) if v != "0") for share, row in zip(shares, bad)]
+            found[p] = [fit / sum(fits) for fit in fits]
+        for k in range(size + 1):
+            weight = {p: n * found[p][k] for p, n in patterns.items()}
+            shares[k] = (1 + sum(weight.values())) / (total + size + 1)
+            bad[k] = [(1 + sum(w for p, w in weight.items() if p[i] == "-")) / (2 + sum(w for p, w in weight.items() if p[i] != "0")) for i in range(size)]
+    return {p: kinds[0] for p, kinds in found.items()}
 
 
 def hashed(text: Column, buckets: int = FEATURES) -> Column:
@@ -99,7 +109,7 @@ def linear_score(text: Column, weights: list[float], intercept: float) -> Column
 def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Score (0 to 1) and verdict for every row.
 
-    Labellers vote on all rows and the accuracies come from all votes; the linear
+    Labellers vote on all rows and the kinds of text come from all votes; the linear
     scorer is fitted on about ``training_rows`` rows picked by a hash.  Null and empty
     texts score 0.  Repeated rows each get their row; an empty table gives an empty
     result.
