@@ -7,6 +7,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from marquee.llm.text import whole_text
 
-SILENT = "script|style|noscript|template|iframe|svg|head|select|textarea|button"
+# Elements whose text is not read. Those of the first kind hold no markup and reach to their end tag.
+RAW = {tag: re.compile(rf"</{tag}\b[^<>]*+>?", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title")}
+SILENT = {"template", "svg", "select", "button"}
+METADATA = {"head", "meta", "link", "base"}
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<(?P<silent>{SILENT})\b[^>]*+>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*+>"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*+>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>",
     re.S | re.I,
 )
@@ -68,13 +72,18 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """Elements and text of a page; open, crossed and cut-off markup is accepted."""
+    """Elements and text of a page; open, crossed and cut-off markup is accepted.
+
+    A silent element without its end tag ends with the element around it.
+    """
     page, at, links, fresh, last = Page(), 0, 0, True, 0
+    # The silent element that is open, the elements open in it, those around it that are no blocks, and raw ones that never end.
+    silent, inside, around, endless = "", Counter(), Counter(), set()
     elements = page.elements
 
     def text(upto: int) -> None:
         nonlocal fresh
-        if last < upto:
+        if last < upto and not silent:
             run = html.unescape(source[last:upto])
             if bare := run.strip():
                 e = elements[at]
@@ -93,12 +102,49 @@ def parse(source: str) -> Page:
                 return
             e = elements[e].parent
 
-    for m in MARKUP.finditer(source):
+    def surrounds(tag: str) -> bool:
+        e = at
+        while e > 0 and elements[e].tag != tag:
+            e = elements[e].parent
+        return e > 0 or around[tag] > 0 or tag in ("html", "head", "body")
+
+    while m := MARKUP.search(source, last):
         text(m.start())
         last = m.end()
         if not (tag := m["tag"]):
             continue
-        tag = tag.lower()
+        tag, empty = tag.lower(), m["attributes"].endswith("/")
+        if silent and m["end"]:
+            if inside[tag]:
+                inside[tag] -= 1
+                continue
+            if tag != silent and not surrounds(tag):
+                continue
+            closed, silent = tag == silent, ""
+            if closed:
+                continue
+        elif silent and (tag == "body" or silent in ("svg", "title") and tag in BLOCKS and not inside["foreignobject"]):
+            silent = ""
+        if tag in RAW and not m["end"] and not (empty and silent == "svg"):
+            if tag not in endless:
+                if end := RAW[tag].search(source, last):
+                    last = end.end()
+                    continue
+                endless.add(tag)
+            if not silent:
+                silent, inside = tag, Counter()
+                continue
+        if silent:
+            inside[tag] += not empty
+            continue
+        if tag in SILENT and not m["end"]:
+            if not (empty and tag == "svg"):
+                silent, inside = tag, Counter()
+            continue
+        if tag in METADATA:
+            continue
+        if tag not in BLOCKS:
+            around[tag] = max(0, around[tag] + (-1 if m["end"] else 1))
         if tag == "a":
             links = 0 if m["end"] else 1
         elif tag == "br":

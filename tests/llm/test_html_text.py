@@ -39,5 +39,16 @@ def test_text_of_pages(spark, trees):
     assert got == [(1, first, len(first)), (2, second, len(second)), (3, "", 0), (4, "", 0), (1, first, len(first)), (None, "", 0)]
 
 
+def test_silent_elements_without_end_tags():
+    read = lambda source: " ".join(" ".join(run for _, _, run in parse(source).runs).split())
+    assert read("<html><head><title>T</title><meta charset=a><body><p>Text</p>") == "Text"
+    assert read("<head><title>T</title><style>p{}</style><p>Text</p>") == "Text"
+    assert read("<head><title>T<body><p>Text</p>") == "Text"
+    assert read('<p>One <svg viewBox="0 0 1 1"/>two</p><p>three <svg><style/><path d="M0"/></svg>four</p>') == "One two three four"
+    assert read("<p>One <svg><path d='M0'></p><p>two</p><div><span><button>no</span> three</div>") == "One two three"
+    assert read("<div>One <script>var a = 1</div><p>two</p><select><option>no</select> three") == "One two three"
+    assert read("<p>One<script>if (a<b) t='</p>'</script> two<button><b>no</i></b>no</button> three") == "One two three"
+
+
 def test_empty_table(spark, trees):
     assert main_text(spark.createDataFrame([], SCHEMA), trees=trees).count() == 0
