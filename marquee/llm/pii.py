@@ -65,6 +65,15 @@ def mod97(account: Column) -> Column:
     return F.length(bare).between(15, 34) & (F.aggregate(F.array_remove(F.split(turned, ""), ""), F.lit(0), step) == 1)
 
 
+# How long the account numbers of each country are.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items())
+
 _ALWAYS = lambda match: F.lit(True)
 
 BASE_KINDS = (
@@ -74,7 +83,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone, 0.7, "phone|call|tel|fax|mobile"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod97, 0.9, "iban|account|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", mod97, 0.9, "iban|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _ALWAYS, 0.3, "ssn|social|security"),
 )
 

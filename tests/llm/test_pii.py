@@ -56,6 +56,17 @@ def test_checksums_and_context_decide_on_the_others(spark):
     assert more == ["GB82 WEST 1234 5698 7654 32", "123-45-6789", "987-65-4321"]
 
 
+def found_in(spark, text, kind):
+    spans = [s.split(":") for s in span_digest(corpus(spark, [(1, text)])).first().spans.split(",") if s]
+    return [text[int(a) : int(b)] for k, a, b in spans if k == kind]
+
+
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers, not real accounts.
+    text = "Pay to DE89370400440532013000 Thanks. IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX, GB82 WEST 1234 5698 7654 32 100 EUR, NO9386011117947 A, DE89370400440532013000X"
+    assert found_in(spark, text, "iban") == ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+
+
 def test_long_runs_are_read_once(spark):
     texts = ["a" * 1_000_000, "1" * 1_000_000, "1 " * 200_000, "1." * 200_000, "+1" + "(" * 500_000]
     assert span_digest(corpus(spark, list(enumerate(texts)))).count() == 5
