@@ -113,7 +113,7 @@ def spans(text: Column, kind: Kind) -> Column:
 
     def near(s):
         left = F.greatest(s["start"] - NEAR, F.lit(0))
-        around = text.substr(left + 1, s["start"] - left)
+        around = F.concat_ws("\n", text.substr(left + 1, s["start"] - left), text.substr(s["end"] + 1, F.lit(NEAR)))
         score = F.lit(kind.score) + F.when(F.lower(around).rlike(kind.context), 0.3).otherwise(0.0)
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.least(score, F.lit(1.0)).alias("score"))
 
@@ -136,7 +136,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Emails, addresses, cards and phones always count once confirmed; a span of the
     ``more`` kinds counts if its score reaches 0.5, so a number like 123-45-6789 needs
-    a telling word before it.  Null and empty texts have no spans; repeated rows each
+    a telling word before or after it.  Null and empty texts have no spans; repeated rows each
     get their row; an empty table gives an empty result.
     """
     kinds = (*BASE_KINDS, *more)

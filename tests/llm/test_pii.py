@@ -67,6 +67,13 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert found_in(spark, text, "iban") == ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
 
 
+def test_telling_words_count_after_a_number_too(spark):
+    # Made-up numbers.
+    for text in ("123-45-6789 is my social security number", "123-45-6789 (SSN)", "SSN 123-45-6789"):
+        assert found_in(spark, text, "ssn") == ["123-45-6789"]
+    assert found_in(spark, "123-45-6789 is an order" + " and more" * 5 + " ssn", "ssn") == []
+
+
 def test_long_runs_are_read_once(spark):
     texts = ["a" * 1_000_000, "1" * 1_000_000, "1 " * 200_000, "1." * 200_000, "+1" + "(" * 500_000]
     assert span_digest(corpus(spark, list(enumerate(texts)))).count() == 5
