@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm import exact_dedup, html_text, licences, mixing, packing, pii, quality, simhash, url_filter, weak_labels
+from marquee.llm import exact_dedup, html_text, licences, line_dedup, mixing, packing, pii, quality, simhash, token_alignment, url_filter, weak_labels
 from marquee.workspace import read_table
 
 # Verdicts on parts of the web that people have decided.
@@ -65,3 +65,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to fetch or drop every page, judged by its address."""
     return url_filter.judged_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many an earlier document holds, and a digest of the rest."""
+    return line_dedup.line_report(read_table(spark, tables_dir, "documents"))
+
+
+def token_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document."""
+    return token_alignment.token_partners(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
