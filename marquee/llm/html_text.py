@@ -24,12 +24,13 @@ from marquee.llm.text import whole_text
 RAW = {tag: re.compile(rf"</{tag}\b[^<>]*+>?", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title")}
 SILENT = {"template", "svg", "select", "button"}
 METADATA = {"head", "meta", "link", "base"}
+# Every part takes all it can and never gives back, so a page is read once. A quoted value may hold ">"; a tag that is cut off ends with the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*+>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>",
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*+(?:>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)",
     re.S | re.I,
 )
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"(?:class|id|role)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 HEADINGS = {f"h{i}" for i in range(1, 7)}
 BLOCKS = HEADINGS | set(

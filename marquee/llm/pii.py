@@ -88,43 +88,62 @@ MORE_KINDS = (
 )
 
 
+def running_sums(values: Column) -> Column:
+    """The sums of an array's values up to each of them.
+
+    Adding to an array copies it, so the sums grow in blocks of about the root of the
+    array's length, which are then moved up by the sums before them.
+    """
+    size = F.ceil(F.sqrt(F.size(values))).cast("int")
+    summed = lambda part: F.aggregate(part, F.array(F.lit(0)), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
+    blocks = F.transform(F.sequence(F.lit(1), F.size(values), size), lambda at: summed(F.slice(values, at, size)))
+
+    def moved(blocks):
+        up = lambda before: F.flatten(F.transform(blocks, lambda sums, i: F.transform(F.slice(sums, F.lit(2), F.size(sums)), lambda x: x + F.get(before, i))))
+        return let(summed(F.transform(blocks, lambda sums: F.element_at(sums, -1))), up)
+
+    return let(blocks, moved)
+
+
 def spans(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind: start, end (exclusive, in code points) and score, in order."""
-
-    def placed(found):
-        # A match starts after all gaps up to it and all matches before it.
-        ends = F.aggregate(
-            F.arrays_zip(found["gap"], found["match"]),
-            F.array(F.lit(0)),
-            lambda ends, x: F.when(x["match"].isNull(), ends).otherwise(
-                F.array_append(ends, F.element_at(ends, -1) + F.length(x["gap"]) + F.length(x["match"]))
-            ),
-        )
-
-        def scored(ends):
-            def one(match, i):
-                end = F.get(ends, i + 1)
-                start = end - F.length(match)
-                return F.struct(start.alias("start"), end.alias("end"), kind.confirm(match).alias("ok"))
-
-            return F.filter(F.transform(found["match"], one), lambda s: s["ok"])
-
-        return let(ends, scored)
-
-    def near(s):
-        left = F.greatest(s["start"] - NEAR, F.lit(0))
-        around = F.concat_ws("\n", text.substr(left + 1, s["start"] - left), text.substr(s["end"] + 1, F.lit(NEAR)))
-        score = F.lit(kind.score) + F.when(F.lower(around).rlike(kind.context), 0.3).otherwise(0.0)
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.least(score, F.lit(1.0)).alias("score"))
+    """Confirmed spans of one kind: start, end (exclusive, in code points) and score, in order.
 
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,score:double>>")
+    The text is cut at the matches once.  Positions are sums of the pieces' lengths, and
+    a match's surroundings are put together from the pieces next to it.
+    """
+
+    def scored(found):
+        def around(i):
+            # The shortest matches have five characters, so eight pieces on either side reach far enough.
+            before = F.slice(found["piece"], F.greatest(i - 7, F.lit(1)), F.least(i, F.lit(8)))
+            after = F.slice(found["piece"], i + 2, F.lit(8))
+            left = F.right(F.concat(F.array_join(before, ""), F.get(found["gap"], i)), F.lit(NEAR))
+            right = F.left(F.concat(F.array_join(after, ""), F.element_at(found["gap"], -1)), F.lit(NEAR))
+            return F.lower(F.concat_ws("\n", left, right))
+
+        def one(match, i):
+            end = F.get(found["end"], i)
+            score = F.lit(kind.score) + F.when(around(i).rlike(kind.context), 0.3).otherwise(0.0)
+            span = F.struct((end - F.length(match)).alias("start"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
+            return F.when(kind.confirm(match), span)
+
+        return F.filter(F.transform(found["match"], one), lambda s: s["score"] >= (0.0 if kind in BASE_KINDS else CERTAIN))
 
-    def located(m):
-        found = F.struct(F.split(text, kind.pattern).alias("gap"), m.alias("match"))
-        return F.filter(F.transform(let(found, placed), near), lambda s: s["score"] >= (0.0 if kind in BASE_KINDS else CERTAIN))
+    def cut(found):
+        lengths = F.transform(found["match"], lambda m, i: F.length(F.get(found["gap"], i)) + F.length(m))
+        # Only the ends of a long gap can be near a match.
+        ends = F.transform(found["gap"], lambda g: F.when(F.length(g) > 2 * NEAR, F.concat(F.left(g, F.lit(NEAR)), F.right(g, F.lit(NEAR)))).otherwise(g))
 
-    return let(matches, lambda m: F.when(F.size(m) == 0, none).otherwise(located(m)))
+        def joined(gaps):
+            pieces = F.transform(found["match"], lambda m, i: F.concat(F.get(gaps, i), m))
+            return F.struct(gaps.alias("gap"), found["match"].alias("match"), pieces.alias("piece"), let(lengths, running_sums).alias("end"))
+
+        return let(let(ends, joined), scored)
+
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    none = F.array().cast("array<struct<start:int,end:int,score:double>>")
+    pieces = lambda m: F.struct(F.split(text, kind.pattern).alias("gap"), m.alias("match"))
+    return let(matches, lambda m: F.when(F.size(m) == 0, none).otherwise(let(pieces(m), cut)))
 
 
 def _listed(name: str, found: Column) -> Column:

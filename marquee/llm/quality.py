@@ -11,15 +11,20 @@ from marquee.llm.text import let, whole_text, words
 
 WINDOW = 5
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Swedish and Indonesian.
 STOP_WORDS = (
     "the of and to in a is that it for on are as with was be this by an or at from "
     "le la les de des du et un une est en que qui dans pour pas sur "
     "der die das und den von zu mit sich dem nicht ein eine auf ist im für "
-    "el los las y del se una por con no su para al lo como"
+    "el los las y del se una por con no su para al lo como "
+    "il che di non per sono della gli o os um uma não em ao het een van niet och att det som på yang dan di dengan untuk ini"
 ).split()
 
 
+# What is left without these are letters that the languages above don't write with.
+OTHER_LETTERS = r"[A-Za-zÀ-ÿŒœ\P{L}]++"
+
+
 @dataclass(frozen=True)
 class Rule:
     """Rejects a text whose ``metric`` is below ``least`` or above ``most``."""
@@ -77,6 +82,7 @@ def measures(text: Column) -> Column:
             repeated_words(t["w"]).cast("long").alias("n_repeat_words"),
             F.size(t["l"]).cast("long").alias("n_lines"),
             F.size(F.filter(t["w"], lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.length(F.regexp_replace(text, OTHER_LETTERS, "")).cast("long").alias("n_other_letters"),
         ),
     )
 
@@ -84,12 +90,13 @@ def measures(text: Column) -> Column:
 def failed_rules(m: Column, rules=RULES) -> Column:
     """Names of the rules that the measured text breaks."""
     share = lambda part, whole: part / F.greatest(whole, F.lit(1))
-    # A few words or lines are too little to judge by their shares.
+    # A few words or lines are too little to judge by their shares, and a text in another script has other function words.
+    known_language = 50 * m["n_other_letters"] <= m["word_chars"]
     metrics = {
         "n_words": m["n_words"],
         "mean_word_length": share(m["word_chars"], m["n_words"]),
         "symbol_share": share(m["n_symbols"], m["word_chars"]),
-        "stop_word_share": F.when(m["n_words"] >= 30, share(m["n_stop_words"], m["n_words"])),
+        "stop_word_share": F.when((m["n_words"] >= 30) & known_language, share(m["n_stop_words"], m["n_words"])),
         "repeated_line_share": F.when(m["n_lines"] >= 5, share(m["n_dup_lines"], m["n_lines"])),
     }
 
@@ -125,6 +132,9 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def passing(docs: DataFrame, text_col: str = "text", rules=RULES) -> DataFrame:
-    """The rows whose text passes, unchanged; decided row by row without a shuffle."""
+    """The rows whose text passes, unchanged; decided row by row without a shuffle.
+
+    Null, empty and blank texts go, repeated rows each stay or go, and an empty table stays empty.
+    """
     verdict = let(measures(whole_text(docs, text_col)), lambda m: ~base_failed(m) & (F.size(failed_rules(m, rules)) == 0))
     return docs.where(verdict)

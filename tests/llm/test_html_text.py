@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -50,5 +51,27 @@ def test_silent_elements_without_end_tags():
     assert read("<p>One<script>if (a<b) t='</p>'</script> two<button><b>no</i></b>no</button> three") == "One two three"
 
 
+# Made-up ends of pages that were cut off while being fetched.
+CUT_OFF = [
+    "<p " + "data-a='b' class=\"c\" " * 20,
+    "<script>for (i = 0; i<n; i++) { s += '\"' + a[i] + \"'\"; " * 20,
+    'if a <b and "c" or \'d\' then "e" is it\'s ' * 20,
+    "<!doctype " * 20,
+    "<a href=\"" * 20,
+]
+
+
+@pytest.mark.parametrize("tail", CUT_OFF)
+def test_cut_off_pages_keep_their_text_and_take_time_by_length(tail):
+    def took(times):
+        start = time.perf_counter()
+        page = parse("<article><p>The text.</p>" + tail * times)
+        assert page.runs[0][2] == "The text."
+        return time.perf_counter() - start
+
+    took(1)
+    assert took(2000) < 40 * max(took(200), 0.005)
+
+
 def test_empty_table(spark, trees):
     assert main_text(spark.createDataFrame([], SCHEMA), trees=trees).count() == 0

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from marquee.llm.pii import span_digest
 
@@ -79,5 +80,17 @@ def test_long_runs_are_read_once(spark):
     assert span_digest(corpus(spark, list(enumerate(texts)))).count() == 5
 
 
+def test_many_matches_take_time_by_length(spark):
+    def took(times):
+        text = "server 10.0.0.1 é\n" * times
+        start = time.perf_counter()
+        row = span_digest(corpus(spark, [(1, text)])).first()
+        assert row.n_ip == times and row.spans.endswith(f"ip:{18 * times - 11}:{18 * times - 3}")
+        return time.perf_counter() - start
+
+    took(10)
+    assert took(40_000) < 10 * took(10_000)
+
+
 def test_empty_table(spark):
     assert span_digest(corpus(spark, [])).count() == 0

@@ -37,6 +37,19 @@ def test_clean_text_passes_and_junk_does_not(spark):
     assert failed[1] == [] and failed[2] == ["symbols"] and failed[3] == ["stop_words"]
 
 
+def test_texts_in_other_scripts_are_not_judged_by_these_stop_words(spark):
+    # Made-up everyday sentences in Russian, Greek and Polish.
+    texts = [
+        "Утром мы пошли на рынок и купили хлеб, молоко и яблоки. Потом дети играли во дворе, а бабушка готовила обед. "
+        "Вечером пришли соседи, мы пили чай с вареньем и долго говорили о лете, о море и о новых книгах.",
+        "Το πρωί πήγαμε στην αγορά και αγοράσαμε ψωμί, γάλα και μήλα. Μετά τα παιδιά έπαιζαν στην αυλή και η γιαγιά μαγείρευε. "
+        "Το βράδυ ήρθαν οι γείτονες, ήπιαμε τσάι και μιλήσαμε για το καλοκαίρι και τη θάλασσα.",
+        "Rano poszliśmy na targ i kupiliśmy chleb, mleko oraz jabłka. Później dzieci bawiły się na podwórku, babcia gotowała obiad. "
+        "Wieczorem przyszli sąsiedzi, piliśmy herbatę i długo rozmawialiśmy o lecie, morzu i książkach które czytamy każdego dnia.",
+    ]
+    assert passing(corpus(spark, list(enumerate(texts)))).count() == 3
+
+
 def test_empty_table(spark):
     assert quality_report(corpus(spark, [])).count() == 0
     assert passing(corpus(spark, [])).count() == 0
