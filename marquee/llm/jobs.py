@@ -63,8 +63,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether to fetch or drop every page, judged by its address."""
-    return url_filter.judged_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    """Whether to fetch or drop every page, judged by its address; what addresses tell is learned from pages' texts."""
+    pages = read_table(spark, tables_dir, "pages")
+    return url_filter.judged_urls(pages, URL_RULES, labelled=url_filter.text_examples(pages))
 
 
 def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
