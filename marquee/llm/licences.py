@@ -1,11 +1,12 @@
 """Licence scans: notice templates compiled into automata over words.
 
-A template is plain wording with two kinds of marked regions::
+A template is plain wording with three kinds of marked regions::
 
-    released under [the] {1,3} license
+    (released|licensed) under [the] {1,3} license
 
-``[...]`` may be missing, ``{a,b}`` stands for a to b words of any kind.  All other
-words must be there, in order and unchanged.
+One of the choices in ``(...)`` must be there, one of those in ``[...]`` may be, and
+``{a,b}`` stands for a to b words of any kind.  All other words must be there, in
+order and unchanged.
 """
 
 from __future__ import annotations
@@ -24,21 +25,76 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Short phrases that name a licence wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+UNDER = "(licensed|released|distributed|available|published) under [the terms of] [the|a|an]"
+ATTRIBUTION = "(creative commons|cc) (attribution|by)"
+NONCOMMERCIAL, SHAREALIKE = "(noncommercial|non commercial|nc)", "(sharealike|share alike|sa)"
+NODERIVATIVES = "(noderivatives|noderivs|no derivatives|no derivs|nd)"
+PUBLISHED = "as published by the free software foundation"
+AS_IS = "is provided as is"
+BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "[1|a] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "[2|b] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution "
+)
+BSD_DISCLAIMER = (
+    "this software is provided by {1,12} as is and any express or implied warranties including but not limited to the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed in no event shall {1,12} be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or "
+    "business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or "
+    "otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
+# The full wording of short licences, and the notices by which longer ones are usually applied.
 TEMPLATES = {
-    "apache-2.0": [
-        "licensed under the apache license version 2 0 [the license]",
-        "apache license version 2 0 january 2004",
-    ],
+    "apache-2.0": [f"{UNDER} apache license [version] 2 0", "apache license version 2 0 january 2004"],
     "mit": [
-        "[released|licensed] under the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        f"{UNDER} mit (license|licence)",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense "
+        "and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of "
+        f"the software the software {AS_IS} without warranty of any kind express or implied including but not limited to the warranties of "
+        "merchantability fitness for a particular purpose and noninfringement in no event shall {1,12} be liable for any claim damages or other "
+        "liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other "
+        "dealings in the software",
+    ],
+    "isc": [
+        f"{UNDER} isc (license|licence)",
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided that the above "
+        f"copyright notice and this permission notice appear in all copies the software {AS_IS} and {{1,12}} disclaims all warranties with regard to this "
+        "software including all implied warranties of merchantability and fitness in no event shall {1,12} be liable for any special direct indirect or "
+        "consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or "
+        "other tortious action arising out of or in connection with the use or performance of this software",
+    ],
+    "bsd-2-clause": [f"{UNDER} (bsd 2 clause|2 clause bsd|simplified bsd) (license|licence)", BSD + BSD_DISCLAIMER],
+    "bsd-3-clause": [
+        f"{UNDER} (bsd 3 clause|3 clause bsd|new bsd|modified bsd) (license|licence)",
+        f"{BSD} [3|c] neither the name of {{1,12}} nor the names of its contributors may be used to endorse or promote products derived from this software "
+        f"without specific prior written permission {BSD_DISCLAIMER}",
+    ],
+    "mpl-2.0": [
+        f"{UNDER} mozilla public license [version|v] 2 0",
+        "source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you can "
+        "obtain one at (http|https) mozilla org mpl 2 0",
     ],
-    "gpl": [
-        "licensed under the gnu [lesser|affero] general public license [version {1,2}]",
-        "you can redistribute it and or modify it under the terms of the gnu [lesser|affero] general public license",
+    "gpl": [f"{UNDER} (gnu general public license|gnu gpl|gpl)", f"redistribute it and or modify it under the terms of the gnu general public license {PUBLISHED}"],
+    "lgpl": [
+        f"{UNDER} (gnu lesser general public license|gnu lgpl|lgpl)",
+        f"redistribute it and or modify it under the terms of the gnu (lesser|library) general public license {PUBLISHED}",
     ],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
-    "cc-by-nc": ["licensed under [a|the] [creative commons|cc] by nc [{2,2}]"],
+    "agpl": [
+        f"{UNDER} (gnu affero general public license|gnu agpl|agpl)",
+        f"redistribute it and or modify it under the terms of the gnu affero general public license {PUBLISHED}",
+    ],
+    "cc-by": [ATTRIBUTION],
+    "cc-by-sa": [f"{ATTRIBUTION} {SHAREALIKE}"],
+    "cc-by-nd": [f"{ATTRIBUTION} {NODERIVATIVES}"],
+    "cc-by-nc": [f"{ATTRIBUTION} {NONCOMMERCIAL}"],
+    "cc-by-nc-sa": [f"{ATTRIBUTION} {NONCOMMERCIAL} {SHAREALIKE}"],
+    "cc-by-nc-nd": [f"{ATTRIBUTION} {NONCOMMERCIAL} {NODERIVATIVES}"],
+    "cc0": ["(creative commons zero|cc0 1 0|cc0 public domain)"],
+    "unlicense": ["free and unencumbered software released into the public domain"],
     "copyright": ["copyright [c] {1,8} all rights reserved"],
 }
 
@@ -105,11 +161,11 @@ def compile_template(markup: str) -> Automaton:
         return at
 
     at = 0
-    for fixed, optional in re.findall(r"([^\[\]]+)|\[([^\]]*)\]", markup):
+    for fixed, optional, needed in re.findall(r"([^\[\]()]+)|\[([^\]]*)\]|\(([^)]*)\)", markup):
         if fixed:
             at = add(fixed, at)
         else:
-            ends = [at, *(add(choice, at) for choice in optional.split("|"))]
+            ends = [add(choice, at) for choice in (optional or needed).split("|")] + [at] * bool(optional)
             at = made.state()
             for end in ends:
                 made.jumps[end].append(at)
@@ -128,7 +184,10 @@ class Found:
 
 
 class Scanner:
-    """Looks for phrases and templates; only words that can open one are followed."""
+    """Looks for phrases and templates; only words that can open one are followed.
+
+    Of templates that match from the same word on, the one that reaches furthest counts.
+    """
 
     def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES):
         self.phrases = [(p.split(), label) for p, label in phrases.items()]
@@ -147,9 +206,9 @@ class Scanner:
         if followed := present & self.opens.keys():
             for i, word in enumerate(words):
                 if word in followed:
-                    for label, automaton in self.opens[word]:
-                        if end := automaton.longest(words, i):
-                            runs.append((label, i, end))
+                    ends = [(automaton.longest(words, i) or 0, label) for label, automaton in self.opens[word]]
+                    if furthest := max(ends)[0]:
+                        runs += [(label, i, end) for end, label in ends if end == furthest]
         return Found(len(words), places, runs)
 
 
