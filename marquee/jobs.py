@@ -26,7 +26,7 @@ from marquee.operators.genres import explode_genres as explode
 from marquee.plans import anomalies, health, marts, refresh, serving, similar
 from marquee.sources import bronze, feed, tables
 from marquee.schemas import ARTWORK_FIELDS, SILVER_TABLE_COLUMNS
-from marquee.workspace import checkpointed, read_table, run_folder
+from marquee.workspace import checkpointed, read_table, run_folder, shared_root
 
 
 def _silver(spark, d):
@@ -139,9 +139,14 @@ def split_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Gold marts and dashboard reads ---------------------------------------------
 
+def _gold_folder(spark: SparkSession) -> str:
+    """Where all publishes of the marts go, so that each replaces the one before last."""
+    return f"{shared_root(spark)}/marquee/gold"
+
+
 def _published(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
     """Replace the mart's table whole and serve it."""
-    return tables.publish_table(mart, name, f"{run_folder(spark, 'gold')}/{name}")
+    return tables.publish_table(mart, name, f"{_gold_folder(spark)}/{name}")
 
 
 def genre_performance(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -313,9 +318,11 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_batches(spark: SparkSession, tables_dir: str, silver_path: str, table: str) -> DataFrame:
     """Cleans the pending Bronze batches, appends them to the Silver history at
-    ``silver_path`` (its files stay as they are) and registers the result."""
-    tables.append_silver(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir)), silver_path)
-    return tables.register_silver(spark, table, silver_path).select(*SILVER_TABLE_COLUMNS)
+    ``silver_path`` (its files stay as they are) and registers what the table lacks."""
+    known = spark.catalog.tableExists(table)
+    tables.append_silver(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir)), silver_path, table)
+    grown = spark.table(table) if known else tables.register_silver(spark, table, silver_path)
+    return grown.select(*SILVER_TABLE_COLUMNS)
 
 
 def append_runs_with_artwork(spark: SparkSession, tables_dir: str, silver_path: str, table: str) -> DataFrame:
@@ -323,8 +330,8 @@ def append_runs_with_artwork(spark: SparkSession, tables_dir: str, silver_path:
     that may lack these columns: the table gains them, its files stay as they are."""
     bronze_path = f"{run_folder(spark, 'runs_with_artwork')}/bronze"
     rows = refresh.feed_to_silver(spark, _pages(spark, tables_dir), bronze_path, _genres(spark, tables_dir), more_fields=ARTWORK_FIELDS)
-    tables.append_silver(rows.drop("run_id"), silver_path)
-    grown = tables.register_silver(spark, table, silver_path)
+    tables.append_silver(rows.drop("run_id"), silver_path, table)
+    grown = spark.table(table)
     return grown.select(*SILVER_TABLE_COLUMNS, *[name for name, _ in ARTWORK_FIELDS])
 
 
@@ -449,7 +456,7 @@ def feed_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rebuild and replace the four marts; one row per mart with its size."""
-    return refresh.publish_marts(spark, _silver(spark, tables_dir), run_folder(spark, "gold"), as_of)
+    return refresh.publish_marts(spark, _silver(spark, tables_dir), _gold_folder(spark), as_of)
 
 
 def gold_publish(spark: SparkSession, tables_dir: str, as_of_1=None, as_of_2=None) -> DataFrame:

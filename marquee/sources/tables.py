@@ -6,7 +6,6 @@ and ``day`` (kept as zero-padded text).  Gold marts are replaced whole.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from operator import and_
 
@@ -28,27 +27,48 @@ SILVER_WITH_SOURCE_SCHEMA = T.StructType(
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def append_silver(rows: DataFrame, path: str) -> int:
+def append_silver(rows: DataFrame, path: str, table: str | None = None) -> int:
     """Append Silver rows under their date partitions; existing files are untouched.
 
     Columns beyond those of Silver are written too.
     Returns the number of rows written, observed during the write itself.
     Rows are rebalanced by date before the write: each date's rows land in
     few files, and AQE splits a large date over several tasks.
+
+    If ``table`` is registered for ``path``, it gets the columns and partitions of these rows;
+    the files it has already are not looked at.
     """
     written = Observation("silver_append")
     more = [c for c in rows.columns if c not in SILVER_TABLE_COLUMNS]
+    rows = rows.select(*SILVER_COLUMNS, *more, *PARTITION_COLUMNS)
     (
-        rows.select(*SILVER_COLUMNS, *more, *PARTITION_COLUMNS)
-        .observe(written, F.count(F.lit(1)).alias("rows"))
+        rows.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("partitions"))
         .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("append")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+    if table and rows.sparkSession.catalog.tableExists(table):
+        _add_columns(rows.sparkSession, table, {f.name: f.dataType.simpleString() for f in rows.schema})
+        _add_partitions(rows.sparkSession, table, written.get["partitions"])
     return int(written.get["rows"])
 
 
+def _add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> None:
+    known = spark.table(table).columns
+    if new := [f"`{name}` {kind}" for name, kind in columns.items() if name not in known]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+
+
+def _add_partitions(spark: SparkSession, table: str, partitions: list[Row]) -> None:
+    """``partitions`` holds one row per date of one load."""
+    value = lambda v: "null" if v is None else f"'{v}'"
+    specs = [f"PARTITION ({', '.join(f'{p} = {value(row[p])}' for p in PARTITION_COLUMNS)})" for row in partitions]
+    if specs:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(table)
+
+
 def read_silver(spark: SparkSession, path: str, schema: T.StructType = SILVER_SCHEMA) -> DataFrame:
     """Read a Silver folder; partition values keep their zero-padded text."""
     return spark.read.schema(schema).option("mergeSchema", "true").parquet(path)
@@ -69,9 +89,7 @@ def register_silver(spark: SparkSession, table: str, path: str) -> DataFrame:
     """
     found = _columns_on_disk(spark, path)
     if spark.catalog.tableExists(table):
-        new = [f"`{name}` {kind}" for name, kind in found.items() if name not in spark.table(table).columns]
-        if new:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(new)})")
+        _add_columns(spark, table, found)
     else:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in [*found.items(), *((p, "string") for p in PARTITION_COLUMNS)])
         spark.sql(
@@ -158,7 +176,7 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, touched
     """
     replacement = checkpointed(rows)
     filled = {_partition_path(r) for r in replacement.select(*PARTITION_COLUMNS).distinct().collect()}
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    location = table_location(spark, table)
     for row in touched:
         if _partition_path(row) not in filled:
             spec = ", ".join(f"{p}='{NO_VALUE if row[p] is None else row[p]}'" for p in PARTITION_COLUMNS)
@@ -205,26 +223,31 @@ def replace_days(spark: SparkSession, table: str, rebuilt: DataFrame) -> None:
         replace_partitions(spark, table, staying.unionByName(rebuilt, allowMissingColumns=True), touched)
 
 
-# Version folders that this process has published; only these are ever removed.
-_published: dict[str, str] = {}
+def table_location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+VERSIONS = ("version-a", "version-b")
 
 
 def publish_table(df: DataFrame, table: str, path: str) -> DataFrame:
     """Replace a table whole, so no row of an earlier publish survives.
 
-    The new rows are written to a version folder of their own under ``path`` before
-    the table is pointed at it, so a publish that fails leaves the old table readable.
-    The version it replaces is then removed if this process published it.
+    Two folders under ``path`` take turns.  The new rows are written over the version
+    before last, then the catalog points the table at them in one step.  So the
+    table exists at all times, a publish that fails leaves it as it was, and results
+    read from the last version stay readable until the next publish.
     """
     spark = df.sparkSession
-    version = f"{path}/version-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(version)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {table}")  # external: its files stay
-    spark.catalog.createTable(table, path=version, source="parquet")
-    replaced = _published.pop(table, None)
-    _published[table] = version
-    if replaced:
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(replaced)
-        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    known = spark.catalog.tableExists(table)
+    current = table_location(spark, table) if known else ""
+    version = f"{path}/{VERSIONS[current.endswith(f'{path}/{VERSIONS[0]}')]}"
+    df.write.mode("overwrite").parquet(version)
+    same = known and [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]
+    if same:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # other columns need a new entry; its files stay
+        spark.catalog.createTable(table, path=version, source="parquet", schema=df.schema)
+    spark.catalog.refreshTable(table)
     return spark.table(table)

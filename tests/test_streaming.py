@@ -62,6 +62,17 @@ def test_retry_and_repeat_delivery_add_nothing(spark):
     assert [(r["file_path"], r["first_bad_line"]) for r in quarantined] == [(F2, 2)]
 
 
+def test_every_file_with_rows_is_reported_in_order(spark):
+    folder = run_folder(spark, "test-each-file")
+    files = {f"bronze/popular/data_{n}.json": n for n in (1, 2, 3)}
+    job = pipeline(spark, folder)
+    job.load_lines = lines_from_table(spark.createDataFrame([*((f, 1, record(n)) for f, n in files.items()), (F3, 1, record(4, votes=5))], "file_path string, line_no int, line string"))
+    seen = []
+    job.on_new_file = lambda session, silver: seen.append(sorted(r["id"] for r in silver.collect()))
+    job.process(spark.createDataFrame([(f"e{n}", *arrival("", f, 9 - n)[1:4], f, *arrival("", f, 9 - n)[5:]) for f, n in [*files.items(), (F3, 4)]], ARRIVALS_SCHEMA), 0)
+    assert seen == [[3], [2, 3], [1, 2, 3]]
+
+
 def test_stream_resumes_from_checkpoint(spark):
     folder = run_folder(spark, "test-incremental-stream")
     job = pipeline(spark, folder)

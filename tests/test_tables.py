@@ -58,10 +58,33 @@ def test_publish_leaves_no_stale_rows(spark):
     ])
     path = f"{run_folder(spark, 'test-publish')}/movie_ranking"
     tables.publish_table(marts.movie_ranking(history, dt.datetime(2026, 3, 2)), "test_ranking", path)
-    assert sorted(r["id"] for r in spark.table("test_ranking").collect()) == [1, 2]  # no upper bound
+    in_use = spark.table("test_ranking")
+    assert sorted(r["id"] for r in in_use.collect()) == [1, 2]  # no upper bound
     tables.publish_table(marts.movie_ranking(history, dt.datetime(2026, 5, 2)), "test_ranking", path)
     assert [r["id"] for r in spark.table("test_ranking").collect()] == [2]
-    assert len([f for f in os.listdir(path.removeprefix("file:")) if f.startswith("version-")]) == 1
+    assert sorted(r["id"] for r in in_use.collect()) == [1, 2]  # what is being read stays for one more publish
+    for _ in range(2):
+        tables.publish_table(marts.movie_ranking(history, dt.datetime(2026, 5, 2)), "test_ranking", path)
+        assert [r["id"] for r in spark.table("test_ranking").collect()] == [2]
+    versions = [f"{path.removeprefix('file:')}/{v}" for v in os.listdir(path.removeprefix("file:"))]
+    assert len(versions) == 2 and all(spark.read.parquet(v).count() == 1 for v in versions)  # no file of the first publish is left
+
+
+def test_published_table_can_change_its_columns(spark):
+    path = run_folder(spark, "test-columns")
+    tables.publish_table(spark.range(3), "test_columns", path)
+    assert tables.publish_table(spark.range(2).withColumn("more", F.lit("x")), "test_columns", path).columns == ["id", "more"]
+    assert spark.table("test_columns").count() == 2
+
+
+def test_append_registers_only_what_is_new(spark, monkeypatch):
+    path = run_folder(spark, "test-append")
+    tables.append_silver(silver_rows(spark, [dict(id=1)]), path)
+    tables.register_silver(spark, "test_append", path)
+    monkeypatch.setattr(tables, "_columns_on_disk", None)  # the files before are not read again
+    more = silver_rows(spark, [dict(id=2, day="07"), dict(id=3), dict(id=4, year=None, month=None, day=None)]).withColumn("runtime", F.lit(95))
+    assert tables.append_silver(more, path, "test_append") == 3
+    assert {r["id"]: (r["day"], r["runtime"]) for r in spark.table("test_append").collect()} == {1: ("01", None), 2: ("07", 95), 3: ("01", 95), 4: (None, 95)}
 
 
 def test_failed_publish_leaves_the_old_table(spark):
