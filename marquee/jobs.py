@@ -23,7 +23,7 @@ from marquee.functions.scores import recommendation_score as recommendation_scor
 from marquee.functions.scores import round2
 from marquee.operators import aggregates, quality, snapshots
 from marquee.operators.genres import explode_genres as explode
-from marquee.plans import anomalies, health, marts, refresh, serving, similar
+from marquee.plans import anomalies, breakdown, duplicates, forecast, health, history, marts, outages, reach, reconcile, refresh, serving, similar
 from marquee.sources import bronze, feed, tables
 from marquee.schemas import ARTWORK_FIELDS, SILVER_TABLE_COLUMNS
 from marquee.workspace import checkpointed, read_table, run_folder, shared_root
@@ -244,6 +244,43 @@ def similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return similar.similar_movies(_silver(spark, tables_dir), k)
 
 
+def catalogue_breakdown(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The recent catalogue by genre, language and release year, with all subtotals."""
+    return breakdown.catalogue_breakdown(_silver(spark, tables_dir), as_of)
+
+
+def duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films listed under two ids: nearly equal titles of one release year."""
+    return duplicates.duplicate_movies(_silver(spark, tables_dir))
+
+
+def genre_reach_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct movies each genre reached in every 30 days, from stored daily summaries."""
+    path = run_folder(spark, "daily_reach")
+    reach.store_daily_reach(_silver(spark, tables_dir), path)
+    return reach.reach_trend(spark.read.parquet(path))
+
+
+def popularity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's popularity over the last 30 days as forecast from what was known before."""
+    return forecast.popularity_forecast(_silver(spark, tables_dir))
+
+
+def movie_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of every movie's title, genres and other descriptive data."""
+    return history.movie_history(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir), keep=("batch_id",)))
+
+
+def silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost, unexpected and altered snapshots per run, against what Bronze should have yielded."""
+    return reconcile.silver_reconciliation(quality.silver_movies(_bronze(spark, tables_dir), _genres(spark, tables_dir)), _silver(spark, tables_dir))
+
+
+def missed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of every feed: scheduled fetches that left no file."""
+    return outages.missed_fetches(read_table(spark, tables_dir, "bronze_arrivals"))
+
+
 # --- Bronze rows to Silver -----------------------------------------------------
 
 def decode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
