@@ -61,6 +61,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, unchanged."""
+    """``docs`` with one row of each group of equal texts, unchanged.
+
+    Null and empty texts are one group.  Rows without an id stay only if no equal text
+    has one.  An empty table stays empty.
+    """
     groups = duplicate_groups(docs, id_col, text_col, keep)
     return keep_decided(docs, groups.select(F.col("doc_id").alias("row_id"), "row_hash", "kept"), id_col, text_col)

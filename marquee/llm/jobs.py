@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    return simhash.near_duplicates(read_table(spark, tables_dir, "documents")).drop("row_hash", "root")
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,9 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **mix) -> DataFrame:
     """The mix itself: every row as often as the plan takes it, texts whole.
 
+    Null and empty texts have no words and cost nothing, so they come and go with their
+    place in the order.  Null sources form one source; an empty table stays empty.
+
     A row at the cut goes in whole if at least half of it fits.  The cuts are one row
     per source, so the texts are not shuffled while that table is small enough to send.
     """

@@ -71,10 +71,14 @@ def _pivot_table(prints: Column) -> Column:
     return table
 
 
+def _entry(table: Column, pivot: Column | int) -> Column:
+    """The distance to one pivot."""
+    return F.call_function("shiftright", table, F.lit(8) * pivot).bitwiseAND(F.lit(255))
+
+
 def _most_apart(a: Column, b: Column) -> Column:
     """The largest difference of two rows' distances to one pivot; never above their own distance."""
-    entry = lambda table, i: F.shiftright(table, 8 * i).bitwiseAND(F.lit(255))
-    return F.greatest(*[F.abs(entry(a, i) - entry(b, i)) for i in range(len(PIVOTS))])
+    return F.greatest(*[F.abs(_entry(a, i) - _entry(b, i)) for i in range(len(PIVOTS))])
 
 
 def _block_sets(blocks: int, most_bits: int) -> list[int]:
@@ -98,9 +102,13 @@ def blocks_for(prints: int, most_bits: int = MOST_BITS) -> int:
 def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, blocks: int | None = None) -> DataFrame:
     """All pairs (a, b) of distinct fingerprints at ``most_bits`` or fewer differing bits, each once.
 
+    The distances of a close pair to any pivot differ by ``most_bits`` at most.  They are
+    cut into cells, and fingerprints only meet if one lies in a cell that the other can
+    reach; each choice of blocks asks another pivot.  All pivots then discard pairs
+    by their largest difference, and the rest are compared bit by bit.
+
     ``most_bits`` changes touch at most so many of the ``blocks`` blocks, so a close
-    pair shares all others.  Only fingerprints that share a choice of blocks meet;
-    the pivot distances discard most of those, and the rest are compared bit by bit.
+    pair shares all others, and those that meet must share a choice of blocks too.
     Any number of blocks finds all pairs; more of them mean more copies of each
     fingerprint and fewer unrelated ones that meet.
     """
@@ -110,8 +118,12 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, blocks: int | Non
     masks = F.array(*sets)
     keyed = table.select("print", "pivots", F.posexplode(masks).alias("choice", "mask"))
     keyed = keyed.select("print", "pivots", "choice", F.col("mask").bitwiseAND(F.col("print")).alias("shared"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    meet = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.shared") == F.col("b.shared")) & (F.col("a.print") < F.col("b.print"))
+    far = _entry(F.col("pivots"), F.col("choice") % len(PIVOTS))
+    cell = lambda distance: F.floor(distance / (2 * most_bits + 1)).cast("int")
+    a = keyed.withColumn("cell", cell(far)).alias("a")
+    b = keyed.withColumn("cell", F.explode(F.array_distinct(F.array(cell(far - most_bits), cell(far + most_bits))))).alias("b")
+    meet = (F.col("a.print") < F.col("b.print")) & (F.col("a.cell") == F.col("b.cell"))
+    meet = meet & (F.col("a.choice") == F.col("b.choice")) & (F.col("a.shared") == F.col("b.shared"))
     near = (_most_apart(F.col("a.pivots"), F.col("b.pivots")) <= most_bits) & (_distance(F.col("a.print"), F.col("b.print")) <= most_bits)
     # A pair can share several choices; it counts where it shares the first of them.
     differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
@@ -129,29 +141,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row without an id is placed but never names a component; an empty table gives an
     empty result.
     """
+    placed = _placed(docs, id_col, text_col, size, most_bits)
+    return placed.select(F.col("row_id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.row_id").alias("component_id"))
+
+
+def _placed(docs: DataFrame, id_col: str, text_col: str, size: int, most_bits: int) -> DataFrame:
+    """Every row's key and fingerprint with the ``first`` row of its component.
+
+    A fingerprint goes by its first row: the one with the smallest id.  So the root that
+    links lead to is the component's first row, and no component is ever gathered to name it.
+    """
     rows = staged(fingerprints(docs, id_col, text_col, size), "fingerprints")
-    distinct = staged(rows.groupBy("print").agg(F.min("row_id").alias("least_id")), "distinct-prints")
-    roots = components(close_pairs(distinct, most_bits))
-    rooted = distinct.join(roots, distinct["print"] == roots["node"], "left").select("print", "least_id", F.coalesce("root", "print").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = staged(rooted.join(names, "root").select("print", "component_id", "root"), "components")
-    return rows.join(named, "print").select(
-        F.col("row_id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "row_hash", "root"
-    )
+    order = F.struct(F.col("row_id").isNull().alias("unnumbered"), "row_id", "row_hash", "print")
+    distinct = staged(rows.groupBy("print").agg(F.min(order).alias("first")), "distinct-prints")
+    node = lambda side: distinct.select(F.col("print").alias(side), F.col("first").alias(f"{side}_first"))
+    links = close_pairs(distinct, most_bits).join(node("a"), "a").join(node("b"), "b")
+    roots = components(links.select(F.col("a_first").alias("a"), F.col("b_first").alias("b")))
+    rooted = distinct.join(roots, distinct["first"]["print"] == roots["node"]["print"], "left").select("print", F.coalesce("root", "first").alias("first"))
+    return rows.join(staged(rooted, "components"), "print")
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
                         most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one row of each component: the one with the smallest id, unchanged."""
-    placed = near_duplicates(docs, id_col, text_col, size, most_bits)
-    first = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_hash")).alias("first"))
-    keep = first.select(F.col("first.doc_id").alias("row_id"), F.col("first.row_hash").alias("row_hash"), F.lit(True).alias("kept"))
-    every = placed.select(F.col("doc_id").alias("row_id"), "row_hash", F.lit(False).alias("kept"))
-    return keep_decided(docs, decided(every, keep), id_col, text_col)
-
-
-def decided(rows: DataFrame, keep: DataFrame) -> DataFrame:
-    """The decisions on ``rows`` once those named in ``keep`` stay."""
-    chosen = keep.select(F.col("row_id").alias("id"), F.col("row_hash").alias("hash"))
-    joined = rows.join(chosen, rows["row_id"].eqNullSafe(chosen["id"]) & (rows["row_hash"] == chosen["hash"]), "left")
-    return joined.select("row_id", "row_hash", F.col("hash").isNotNull().alias("kept"))
+    """``docs`` with one row of each component: the one with the smallest id, unchanged.
+
+    Texts without words are near copies of each other, so one of them stays; a row without
+    an id stays only if its component has no other; an empty table stays empty.
+    """
+    placed = _placed(docs, id_col, text_col, size, most_bits)
+    kept = F.col("row_id").eqNullSafe(F.col("first.row_id")) & (F.col("row_hash") == F.col("first.row_hash"))
+    return keep_decided(docs, placed.select("row_id", "row_hash", kept.alias("kept")), id_col, text_col)

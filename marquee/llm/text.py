@@ -38,10 +38,14 @@ def let(value: Column, body) -> Column:
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps neither
-    recompute it nor lose it with an executor, and the planner knows its size."""
+    recompute it nor lose it with an executor, and the planner knows its size.
+    The table goes when the session's process ends."""
     path = run_folder(df.sparkSession, f"{label}-{uuid.uuid4().hex[:6]}")
     schema = df.schema
     df.write.parquet(path)
+    context = df.sparkSession.sparkContext
+    made = context._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(made)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
