@@ -73,6 +73,24 @@ def test_every_file_with_rows_is_reported_in_order(spark):
     assert seen == [[3], [2, 3], [1, 2, 3]]
 
 
+def test_only_the_dates_of_new_files_are_looked_up(spark):
+    folder = run_folder(spark, "test-ledger")
+    job = pipeline(spark, folder)
+    job.process(spark.createDataFrame([(*arrival("a", F1, 1)[:4], F1, 1, dt.datetime(2026, 5, 1)), (*arrival("b", F3, 1)[:4], F3, 1, dt.datetime(2026, 5, 1))], ARRIVALS_SCHEMA), 0)
+    read, ledger = [], job._ledger
+
+    class Watched:
+        def where(self, condition):
+            kept = ledger(spark).where(condition)
+            read.extend(kept.inputFiles() and [r["key_date"] for r in kept.select("key_date").distinct().collect()])
+            return kept
+
+    job._ledger = lambda _: Watched()
+    job.process(spark.createDataFrame([(*arrival("c", F1, 2)[:4], F1, 1, dt.datetime(2026, 5, 2))], ARRIVALS_SCHEMA), 1)
+    assert read == ["of 20260501"]
+    assert read_ledger(spark, job.ledger_path).count() == 2
+
+
 def test_stream_resumes_from_checkpoint(spark):
     folder = run_folder(spark, "test-incremental-stream")
     job = pipeline(spark, folder)
