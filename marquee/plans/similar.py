@@ -22,6 +22,22 @@ def _catalogue(silver: DataFrame, min_votes: int) -> DataFrame:
     return latest.select("id", "score", F.array_sort(names).alias("names")).where(F.size("names") > 0)
 
 
+# Tasks over which the combinations that hold one genre are spread.
+SPREAD = 16
+
+
+def _meetings(leaders: DataFrame) -> DataFrame:
+    """Every two combinations that share a genre, once for each genre they share.
+
+    A common genre stands in many combinations.  They are dealt to several keys, each of
+    which meets all others of the genre, so no single task compares them all.
+    """
+    part = F.pmod(F.xxhash64("names"), F.lit(SPREAD)).cast("int")
+    a = leaders.select("name", "names", part.alias("part"))
+    b = leaders.select("name", F.col("names").alias("other"), "score", "id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    return a.join(b, ["name", "part"])
+
+
 def similar_movies(silver: DataFrame, k: int = 10, min_votes: int = config.MIN_VOTES) -> DataFrame:
     """Each movie's ``k`` best others by shared genres (shared / either's), then score, then id.
 
@@ -35,10 +51,9 @@ def similar_movies(silver: DataFrame, k: int = 10, min_votes: int = config.MIN_V
     best = checkpointed(movies.withColumn("place", F.row_number().over(within)).where(F.col("place") <= k + 1))
 
     leaders = best.where("place = 1").select("names", "score", "id", F.explode("names").alias("name"))
-    a, b = leaders.select("name", "names"), leaders.select("name", F.col("names").alias("other"), "score", "id")
     shared = F.array_intersect("names", "other")
     # Combinations that share several genres meet once for each; the first counts.
-    met = a.join(b, "name").where(F.col("name") == shared[0])
+    met = _meetings(leaders).where(F.col("name") == shared[0])
     compared = met.select("names", "other", "score", "id", (F.size(shared) / F.size(F.array_union("names", "other"))).alias("similarity"))
     order = [F.desc("similarity"), F.desc_nulls_last("score"), F.col("id")]
     by_names = Window.partitionBy("names").orderBy(*order)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
-from marquee.plans import history, outages, reach
+from marquee.plans import history, outages, reach, similar
 from marquee.plans.duplicates import duplicate_movies
 from marquee.plans.forecast import popularity_forecast
 from marquee.workspace import run_folder
@@ -147,3 +147,12 @@ def test_outages_of_feeds(spark):
     found = outages.missed_fetches(spark.createDataFrame(rows, "object_key string, event_time timestamp_ntz")).collect()
     at = lambda d, h=14: dt.datetime(2026, 1, d, h)
     assert sorted(map(tuple, found)) == [("a", at(9), at(12), 2, at(16, 15)), ("b", at(12), at(19), 3, None)]
+
+
+def test_combinations_of_a_common_genre_are_spread_and_all_meet(spark):
+    rows = [(["Drama", f"g{i:03}"], 1.0, i, "Drama") for i in range(200)]
+    leaders = spark.createDataFrame(rows, "names array<string>, score double, id long, name string")
+    met = similar._meetings(leaders)
+    assert met.select("names", "other").distinct().count() == met.count() == 200 * 200
+    shares = [r["count"] for r in met.groupBy("name", "part").count().collect()]
+    assert len(shares) == similar.SPREAD and max(shares) < 200 * 200 / 5
