@@ -111,6 +111,8 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, blocks: int | Non
     pair shares all others, and those that meet must share a choice of blocks too.
     Any number of blocks finds all pairs; more of them mean more copies of each
     fingerprint and fewer unrelated ones that meet.
+    The copies are many times the fingerprints that the planner goes by, so the join
+    is told to shuffle them rather than send all of one side to every task.
     """
     blocks = blocks or blocks_for(prints.count(), most_bits)
     table = prints.select("print", _pivot_table(F.col("print")).alias("pivots"))
@@ -128,7 +130,7 @@ def close_pairs(prints: DataFrame, most_bits: int = MOST_BITS, blocks: int | Non
     # A pair can share several choices; it counts where it shares the first of them.
     differing = F.col("a.print").bitwiseXOR(F.col("b.print"))
     first = F.coalesce(*[F.when(differing.bitwiseAND(m) == 0, F.lit(i)) for i, m in enumerate(sets)])
-    return a.join(b, meet & near & (F.col("a.choice") == first)).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
+    return a.join(b.hint("merge"), meet & near & (F.col("a.choice") == first)).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,

@@ -50,6 +50,13 @@ def test_close_pairs_are_all_found(spark):
         assert set(pairs) == want and len(pairs) == len(want) > 500
 
 
+def test_copies_of_fingerprints_are_never_broadcast(spark):
+    pairs = close_pairs(spark.createDataFrame([(n,) for n in range(100)], "print long"))
+    assert pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_more_fingerprints_share_more_bits():
     shared = lambda n: 64 * (blocks_for(n) - 4) // blocks_for(n)
     assert blocks_for(0) == 6
