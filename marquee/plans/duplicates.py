@@ -26,6 +26,8 @@ def duplicate_movies(silver: DataFrame) -> DataFrame:
     The shorter title is cut into one piece more than there can be differences, so a matching
     title holds one of the pieces unchanged and near its old place.  Titles only
     meet where they share such a piece; no pair is lost.  Equal titles are paired without pieces.
+    The pieces are many times the titles that the planner goes by, so they are always
+    shuffled, never sent whole to every task.
     """
     known = checkpointed(titles(silver))
     words = known.groupBy("year", "plain", "size").agg(F.count("*").alias("ids"))
@@ -43,7 +45,7 @@ def duplicate_movies(silver: DataFrame) -> DataFrame:
     longer = longer.select("year", "b", "b_size", F.col("p.at").alias("b_at"), F.col("p.piece").alias("piece"))
     allowed = F.floor(F.col("b_size") / ONE_IN).cast("int")
     near = (F.col("a_size") <= F.col("b_size")) & (F.col("b_size") - F.col("a_size") <= allowed) & (F.abs(F.col("at") - F.col("b_at")) <= allowed) & (F.col("a") != F.col("b"))
-    met = shorter.join(longer, ["year", "piece"]).where(near)
+    met = shorter.join(longer.hint("merge"), ["year", "piece"]).where(near)
     close = met.where(F.expr(f"levenshtein(a, b, cast(b_size div {ONE_IN} as int)) >= 0")).select("year", "a", "b").distinct()
     alike = close.select("year", "a", "b", F.levenshtein("a", "b").alias("distance"))
     # Titles listed under several ids match themselves.

@@ -60,6 +60,14 @@ def test_duplicates_of_all_lengths_are_found(spark):
     assert all((r.id, r.title) in named and (r.other_id, r.other_title) in named for r in found)
 
 
+def test_pieces_of_titles_are_never_broadcast(spark):
+    rows = [(i, f"the long title {i}", dt.datetime(2000, 1, 1)) for i in range(20)]
+    found = duplicate_movies(spark.createDataFrame(rows, "id long, title string, release_date timestamp_ntz"))
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"SortMergeJoin.*\[year#\d+, piece#\d+\]", plan)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_duplicates_of_the_catalogue(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
