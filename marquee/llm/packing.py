@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,33 +23,60 @@ CAPACITY = 2048
 END = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 1_000_000
+MARKS = string.punctuation.encode()
 PARTS = 1024
 
 PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
 class WordEncoder:
-    """Token ids of whole texts, each distinct word tokenised once.
+    """Token ids of whole texts in UTF-8, each distinct word tokenised once.
 
-    For tokenizers that drop white space and never join words across it.  Ids are
-    kept as little-endian unsigned 32-bit bytes.
+    For tokenizers that ignore case, drop white space and never join letters with the marks
+    behind them.  So words are told apart in lower case, and plain ones go straight to the merges,
+    without their closing marks.  Ids are kept as little-endian unsigned 32-bit bytes.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known = {"": b""}
-
-    def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        if new := [w for w in dict.fromkeys(words) if w not in self.known]:
+        self.added = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+
+    def __call__(self, text: bytes) -> bytes:
+        lower = text.lower()
+        # The case of a letter matters where an accent of its own (U+0300 to U+036F) follows, and in added tokens.
+        if b"\xcc" in text or b"\xcd" in text or any(token in lower for token in self.added):
+            lower = text
+        words = lower.split()
+        if new := set(words).difference(self.known):
             if len(self.known) > KNOWN_WORDS:
-                self.known = {"": b""}
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.known[""] = b""
+                self.known = {}
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        known, merge, others, closed = self.known, self.tokenizer.model.tokenize, [], []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if stem.isalpha() and stem.islower():  # plain letters are one unit for the merges
+                if stem not in known:
+                    ids = [token.id for token in merge(stem.decode())]
+                    known[stem] = pack(f"<{len(ids)}I", *ids)
+                if stem != word:
+                    closed.append((word, stem, marks := word[len(stem) :]))
+                    if marks not in known:
+                        known[marks] = self._ids([marks])[0]
+            else:
+                others.append(word)
+        known.update(zip(others, self._ids(others)))
+        for word, stem, marks in closed:
+            known[word] = known[stem] + known[marks]
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        return [np.array(one.ids, "<u4").tobytes() for one in found]
+
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
@@ -65,7 +94,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
         encode = _encoder(definition.value)
         for batch in batches:
             of, piece, start, length, crc = [], [], [], [], []
-            for i, text in enumerate(batch.column(1)):
+            for i, text in enumerate(batch.column(1).cast(pa.binary())):
                 ids = encode(text.as_py()) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from marquee.llm.packing import best_fit, packed, packed_documents
+from marquee.llm.packing import WordEncoder, best_fit, packed, packed_documents
 
 from tests.llm.rows import clashing, corpus, odd_corpus, prose
 
@@ -39,6 +39,17 @@ def test_pieces_rebuild_every_document(spark):
     assert sorted([(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows], key=str) == sorted(want, key=str)
 
 
+def test_spellings_of_a_word_are_tokenised_once():
+    tokenizer = Tokenizer.from_file(FILE)
+    encode, whole = WordEncoder(tokenizer.to_str()), []
+    ids = encode._ids
+    encode._ids = lambda words: whole.extend(words) or ids(words)
+    # Made-up texts: capitals, closing marks, accents that only fit small letters, added tokens in capitals.
+    for text in ["Word word, WORD... word", "H\u0331 h\u0331 I\u0307s Is", "a<|ENDOFTEXT|>B <|endoftext|>, it's, IT'S \u03a3\u00c9, x\x0by 12."]:
+        assert encode(text.encode()) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert b"word" not in whole and b"word," not in whole
+
+
 def test_few_sequences(spark):
     lengths = [1 + (i * i * 7919) % 100 for i in range(3000)] + [60] * 900
     rows = packed(spark.createDataFrame([(n,) for n in lengths], "length long"), capacity=100).collect()
